@@ -87,7 +87,7 @@ def record_is_verified(line: Column | str) -> Column:
 
 def record_text(line: Column | str) -> Column:
     """The text of an export line: everything before its last three comma fields."""
-    return F.regexp_extract(col_of(line), "^(.*),[^,]*,[^,]*,[^,]*\\z", 1)
+    return F.regexp_extract(col_of(line), "(?s)^(.*),[^,]*,[^,]*,[^,]*\\z", 1)
 
 
 def text_score(text: Column | str, scale: float = 280.0) -> Column:

@@ -1,8 +1,7 @@
 """Where jobs put intermediate and output folders when the caller names none.
 
 Jobs that must write (an extract's CSV, a model, a text export) take their
-output path as an argument. The ``*_query`` helpers that run a job end to end
-instead take a fresh folder under the session's checkpoint directory, which on
+output path as an argument. When a caller passes none, the job takes a fresh folder under the session's checkpoint directory, which on
 a cluster is a shared file system every executor can reach.
 """
 
