@@ -12,8 +12,11 @@ empty string as ``""``), so a write followed by a read returns the same rows.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from postsift.schemas import all_strings
+
 READ_OPTIONS = {
     "header": "true",
     "multiLine": "true",
@@ -75,3 +78,24 @@ def write_quoted_csv(df: DataFrame, path: str, mode: str = "overwrite", null_val
 def read_corpus_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read files written by :func:`write_quoted_csv` under a declared schema."""
     return read_quoted_csv(spark, path, schema=schema, null_value=CORPUS_NULL)
+
+
+# Stand-in for a quoted empty field while a release is parsed. Spark's CSV
+# reader would otherwise read ``""`` and an unquoted empty field both as null.
+EMPTY_FIELD = "\u0000\u0001empty\u0001\u0000"
+
+
+def read_release_csv(spark: SparkSession, path: str | list[str], columns: list[str]) -> DataFrame:
+    """A release CSV with ``columns`` as strings, telling empty fields from empty strings.
+
+    An unquoted empty field reads as null and a quoted ``""`` as the empty
+    string; other values are unchanged. Columns are matched by header name.
+    """
+    raw = (
+        spark.read.options(**READ_OPTIONS)
+        .option("emptyValue", EMPTY_FIELD)
+        .option("enforceSchema", "false")
+        .schema(all_strings(columns))
+        .csv(path)
+    )
+    return raw.select(*[F.when(F.col(c) == EMPTY_FIELD, F.lit("")).otherwise(F.col(c)).alias(c) for c in columns])
