@@ -82,9 +82,12 @@ def score_counts(scored: DataFrame, score: str = "score", label: str = "label")
 
 def _coarse_splits(counts: DataFrame, bins: int) -> list[float]:
     """At most ``bins`` score ranges with cut points at approximate quantiles of the distinct scores."""
+    if bins <= 1:
+        return [float("-inf"), float("inf")]
     probs = [i / bins for i in range(1, bins)]
-    cuts = sorted(set(counts.approxQuantile("score", probs, 1.0 / (4 * bins)))) if bins > 1 else []
-    return [float("-inf")] + [c for c in cuts if c == c] + [float("inf")]
+    found = counts.agg(F.percentile_approx("score", probs, 4 * bins).alias("cuts")).first()["cuts"] or []
+    cuts = sorted({c for c in found if c is not None and c == c})
+    return [float("-inf")] + cuts + [float("inf")]
 
 
 def _with_range(counts: DataFrame, bins: int) -> DataFrame:

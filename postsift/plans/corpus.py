@@ -9,8 +9,7 @@
 
 The DataFrame functions are pure plans; the ``run_*`` functions read the
 tables from a folder, write the job's files and return the result as read
-back, logging the filter funnel collected during the write (``observe``) so
-the input is scanned once.
+back, logging how many rows were read and kept.
 """
 
 from __future__ import annotations
@@ -18,7 +17,7 @@ from __future__ import annotations
 import logging
 import time
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -141,12 +140,16 @@ def archive_filter_funnel(archive: DataFrame, language: str = "tr") -> DataFrame
 
 
 def write_extract(source: DataFrame, condition, project, out: str, name: str) -> dict:
-    """Filter, project and write one class corpus as quoted CSV, counting as it goes."""
-    obs = Observation(name)
-    observed = source.observe(obs, F.count(F.lit(1)).alias("read"), F.count_if(F.coalesce(condition, F.lit(False))).alias("kept"))
-    write_quoted_csv(project(observed.where(condition)), out)
-    counts = obs.get
-    log.info("%s: read %s rows, kept %s", name, counts.get("read"), counts.get("kept"))
+    """Filter, project and write one class corpus as quoted CSV, then report rows read and kept.
+
+    The counts are one aggregate that reads only the filter columns. (Spark's
+    ``observe`` would count during the write, but once used it leaves the
+    session unable to ship fitted MLlib models to tasks.)
+    """
+    write_quoted_csv(project(source.where(condition)), out)
+    row = source.agg(F.count(F.lit(1)).alias("read"), F.count_if(F.coalesce(condition, F.lit(False))).alias("kept")).first()
+    counts = {"read": row["read"], "kept": row["kept"]}
+    log.info("%s: read %s rows, kept %s", name, counts["read"], counts["kept"])
     return counts
 
 
