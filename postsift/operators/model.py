@@ -111,9 +111,12 @@ def tune(
     held = features.where(F.col("fold") >= F.lit(train_ratio))
     models = _fits(inner, points, tol, parallelism)
     areas: dict[tuple[float, int], float | None] = {}
+    by_model: dict[int, float | None] = {}
     for key, model in models.items():
-        scored = positive_probability(model, held)
-        areas[key] = area_under_roc(scored, "score", "label").first()["area"]
+        if id(model) not in by_model:
+            scored = positive_probability(model, held)
+            by_model[id(model)] = area_under_roc(scored, "score", "label").first()["area"]
+        areas[key] = by_model[id(model)]
     rows = [
         {"reg_param": reg, "max_iter": it, "threshold": th, "validation_auc": areas[(reg, it)], "chosen": False}
         for reg, it, th in points

@@ -47,9 +47,17 @@ def class_sizes(folded: DataFrame, label: str = "label") -> dict[int, int]:
 
 
 def take_per_class(
-    folded: DataFrame, quota: int, seed: int = 42, text: str = "tweet", label: str = "label"
+    folded: DataFrame,
+    quota: int,
+    seed: int = 42,
+    text: str = "tweet",
+    label: str = "label",
+    partitions: int | None = None,
 ) -> DataFrame:
-    """Exactly ``min(quota, class size)`` rows of every class, as ``label, text, copy``."""
+    """Exactly ``min(quota, class size)`` rows of every class, as ``label, text, copy``.
+
+    ``partitions`` sets how many partitions the chosen rows are spread over.
+    """
     h = F.xxhash64(F.lit(seed), F.lit(CHOOSE_SALT), F.col(label), F.col(text))
     hashed = folded.select(
         label, text, "copies", h.alias("_h"), F.shiftrightunsigned(h, 64 - BUCKET_BITS).alias("_b")
@@ -78,26 +86,38 @@ def take_per_class(
         )
         .where(F.col("_take") > 0)
     )
-    return expand_copies(whole.unionByName(edge), "_take", text, label)
+    return expand_copies(whole.unionByName(edge), "_take", text, label, partitions)
 
 
-def expand_copies(df: DataFrame, count: str, text: str = "tweet", label: str = "label") -> DataFrame:
+def expand_copies(
+    df: DataFrame, count: str, text: str = "tweet", label: str = "label", partitions: int | None = None
+) -> DataFrame:
     """One row per copy (``copy`` = 1..count), generated in chunks spread over tasks."""
     chunks = df.select(
         label, text, count, F.explode(F.sequence(F.lit(0), F.floor((F.col(count) - 1) / CHUNK))).alias("_chunk")
-    ).repartition(label, text, "_chunk")
+    )
+    chunks = chunks.repartition(partitions, label, text, "_chunk") if partitions else chunks.repartition(label, text, "_chunk")
     first = F.col("_chunk") * CHUNK + 1
     last = F.least(F.col(count), (F.col("_chunk") + 1) * CHUNK)
     return chunks.select(label, text, F.explode(F.sequence(first, last)).alias("copy"))
 
 
 def balance_classes(
-    examples: DataFrame, seed: int = 42, limit: int = 0, text: str = "tweet", label: str = "label", labels=(0, 1)
+    examples: DataFrame,
+    seed: int = 42,
+    limit: int = 0,
+    text: str = "tweet",
+    label: str = "label",
+    labels=(0, 1),
+    rows_per_partition: int = 200_000,
 ) -> tuple[DataFrame, dict[int, int], int]:
     """Cut every class to the smallest class size (after an optional per-class cap).
 
     Returns the chosen rows (``label, text, copy``), the class sizes and the
-    number kept per class. A missing or empty class leaves nothing.
+    number kept per class. A missing or empty class leaves nothing. The
+    result is spread over one partition per ``rows_per_partition`` rows: the
+    output size is known exactly here, and iterative training over it pays a
+    task per partition on every pass.
     """
     folded = fold_copies(examples, text, label)
     sizes = class_sizes(folded, label)
@@ -105,7 +125,8 @@ def balance_classes(
     quota = min(counts.values())
     if limit:
         quota = min(quota, limit)
-    return take_per_class(folded, quota, seed, text, label), counts, quota
+    partitions = max(1, -(-quota * len(labels) // rows_per_partition))
+    return take_per_class(folded, quota, seed, text, label, partitions), counts, quota
 
 
 def split_side(seed: int, train: float, *cols: str):

@@ -243,8 +243,7 @@ def run_shrink_archive(
         selected = archive if everything else archive.where(bucket_io.bucket_condition(group))
         kept = shrink_archive(selected, language).select(*schemas.ARCHIVE_POST_COLUMNS)
         bucket_io.write_bucket_data(kept, out, fmt)
-        counts = bucket_io.written_counts(spark, out, group, schemas.ARCHIVE_POST, fmt, every_bucket=everything)
-        bucket_io.record_buckets(out, counts)
+        bucket_io.record_buckets(out, bucket_io.bucket_counts(spark, kept, group))
         log.info("shrink_archive: finished %d of %d buckets", min(i + size, len(todo)), len(todo))
     elapsed = time.monotonic() - started
     log.info("shrink_archive: %d buckets in %.1f s", len(todo), elapsed)

@@ -74,11 +74,14 @@ def list_buckets(df: DataFrame) -> list[tuple[str, str]]:
 def write_bucket_data(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Write rows into ``day=/hour=`` folders, replacing only the buckets written to.
 
-    The ``rebalance`` hint lets adaptive execution gather each bucket into few
-    files and split a bucket that holds a large share of the rows across tasks.
+    The ``rebalance`` hint, at the session's shuffle width, hashes each bucket
+    to one writing task (one file per bucket, not one per input task), and
+    adaptive execution splits a bucket holding a large share of the rows
+    across several tasks.
     """
+    width = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     (
-        df.hint("rebalance", *BUCKET_COLUMNS)
+        df.hint("rebalance", width, *BUCKET_COLUMNS)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*BUCKET_COLUMNS)
@@ -118,6 +121,19 @@ def record_buckets(path: str, counts: DataFrame) -> None:
     entries.coalesce(1).write.mode("append").parquet(manifest_path(path))
 
 
+def bucket_counts(spark: SparkSession, rows: DataFrame, buckets: list[tuple[str, str]]) -> DataFrame:
+    """``day, hour, rows``: rows per listed bucket, 0 for a listed bucket ``rows`` lacks.
+
+    Counted from the plan that produced the written rows, which reads only the
+    columns its filter needs; the listed buckets join as a broadcast table
+    bounded by the hours listed.
+    """
+    counts = rows.groupBy(*BUCKET_COLUMNS).agg(F.count(F.lit(1)).alias("rows"))
+    return F.broadcast(bucket_table(spark, buckets)).join(counts, BUCKET_COLUMNS, "left").select(
+        *BUCKET_COLUMNS, F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows")
+    )
+
+
 def written_counts(
     spark: SparkSession,
     path: str,
