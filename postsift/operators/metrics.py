@@ -24,6 +24,15 @@ from pyspark.sql import functions as F
 
 COARSE_BINS = 1000
 
+# Inputs of at most this many rows take their running totals in one ordered
+# window (a bounded amount of work for one task) instead of score ranges.
+SINGLE_RANGE_ROWS = 1_000_000
+
+
+def ranges_for(rows: int | None) -> int:
+    """Score ranges to use for an input of ``rows`` rows (unknown: the full count)."""
+    return 1 if rows is not None and rows <= SINGLE_RANGE_ROWS else COARSE_BINS
+
 
 def _div(a: Column, b: Column) -> Column:
     return F.try_divide(a.cast("double"), b.cast("double"))
@@ -80,18 +89,23 @@ def score_counts(scored: DataFrame, score: str = "score", label: str = "label")
     )
 
 
-def _coarse_splits(counts: DataFrame, bins: int) -> list[float]:
-    """At most ``bins`` score ranges with cut points at approximate quantiles of the distinct scores."""
+def _coarse_splits(scores: DataFrame, bins: int) -> list[float]:
+    """At most ``bins`` score ranges cut at approximate quantiles of the scores.
+
+    Taken over the rows, in one scan whose partial sketches merge without a
+    shuffle, so each range holds about 1/bins of the rows and hence at most
+    that many distinct scores.
+    """
     if bins <= 1:
         return [float("-inf"), float("inf")]
     probs = [i / bins for i in range(1, bins)]
-    found = counts.agg(F.percentile_approx("score", probs, 4 * bins).alias("cuts")).first()["cuts"] or []
+    found = scores.agg(F.percentile_approx("score", probs, 4 * bins).alias("cuts")).first()["cuts"] or []
     cuts = sorted({c for c in found if c is not None and c == c})
     return [float("-inf")] + cuts + [float("inf")]
 
 
-def _with_range(counts: DataFrame, bins: int) -> DataFrame:
-    splits = _coarse_splits(counts, bins)
+def _with_range(counts: DataFrame, bins: int, scores: DataFrame | None = None) -> DataFrame:
+    splits = _coarse_splits(scores if scores is not None else counts, bins)
     if len(splits) <= 2:
         return counts.withColumn("range", F.lit(0.0))
     return Bucketizer(splits=splits, inputCol="score", outputCol="range", handleInvalid="keep").transform(counts)
@@ -103,7 +117,8 @@ def cumulative_counts(scored: DataFrame, score: str = "score", label: str = "lab
     Columns: ``score, pos, neg, rank, cum_pos, cum_neg, P, N``, where the
     running counts include the score itself.
     """
-    counts = _with_range(score_counts(scored, score, label), bins)
+    raw = scored.select(F.col(score).cast("double").alias("score"))
+    counts = _with_range(score_counts(scored, score, label), bins, raw)
     per_range = counts.groupBy("range").agg(F.sum("pos").alias("r_pos"), F.sum("neg").alias("r_neg"), F.count(F.lit(1)).alias("r_k"))
     above = Window.orderBy(F.desc("range")).rowsBetween(Window.unboundedPreceding, -1)
     everything = Window.partitionBy(F.lit(0))
@@ -155,7 +170,25 @@ def area_under_roc(scored: DataFrame, score: str = "score", label: str = "label"
     ``N * P``: the share of (positive, negative) pairs ordered correctly, ties
     counting one half.
     """
-    cum = cumulative_counts(scored, score, label, bins)
+    return area_from(cumulative_counts(scored, score, label, bins))
+
+
+def points_from(cum: DataFrame) -> DataFrame:
+    """ROC points (origin included) from :func:`cumulative_counts`."""
+    points = cum.select(
+        F.col("rank").cast("int").alias("point"),
+        _div(F.col("cum_neg"), F.col("N")).alias("fpr"),
+        _div(F.col("cum_pos"), F.col("P")).alias("tpr"),
+    )
+    totals = cum.agg(F.max("P").alias("P"), F.max("N").alias("N"))
+    origin = totals.select(
+        F.lit(0).alias("point"), _div(F.lit(0), F.col("N")).alias("fpr"), _div(F.lit(0), F.col("P")).alias("tpr")
+    )
+    return origin.unionByName(points)
+
+
+def area_from(cum: DataFrame) -> DataFrame:
+    """Area under the ROC curve from :func:`cumulative_counts`."""
     pairs = F.col("neg") * (F.col("cum_pos") - F.col("pos") / 2.0)
     area = cum.agg(F.sum(pairs).alias("pairs"), F.max("P").alias("P"), F.max("N").alias("N"))
     return area.select(F.try_divide(F.col("pairs"), F.col("P").cast("double") * F.col("N")).alias("area")).select(

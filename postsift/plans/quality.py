@@ -11,13 +11,13 @@ give a deduplicated view.
 * ``dedupe_archive_posts``: one row per post id, the copy collected first.
 
 Both are aggregations keyed by content hash or post id; partial aggregation
-folds a hot key (a post repeated very often) before the shuffle, and the
-per-id table joined back is matched by a sort-merge or adaptive skew join.
+folds a hot key (a post repeated very often) before any shuffle, and nothing
+is joined back to the full archive.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from postsift import schemas
@@ -39,12 +39,16 @@ def archive_repeat_report(archive: DataFrame) -> DataFrame:
     repeats = distinct_lines.groupBy("day", "hour").agg(
         F.sum("_n").alias("lines"), F.sum(F.col("_n") - 1).alias("repeated_lines")
     )
-    posts = keyed.where(F.col("id").isNotNull())
-    first_seen = posts.groupBy("id").agg(F.min(F.concat("day", "hour")).alias("_first"))
+    # Posts per (id, bucket) first, so a post sent many times is one row per
+    # bucket it reached; the first bucket of each id is then a window over
+    # those few rows, with no join back to the full archive.
+    per_bucket = keyed.where(F.col("id").isNotNull()).groupBy("id", "day", "hour").agg(F.count(F.lit(1)).alias("_n"))
+    bucket = F.concat("day", "hour")
+    first = F.min(bucket).over(Window.partitionBy("id"))
     resent = (
-        posts.join(first_seen, "id")
+        per_bucket.withColumn("_later", bucket > first)
         .groupBy("day", "hour")
-        .agg(F.count(F.lit(1)).alias("posts"), F.count_if(F.concat("day", "hour") > F.col("_first")).alias("resent_posts"))
+        .agg(F.sum("_n").alias("posts"), F.sum(F.when(F.col("_later"), F.col("_n")).otherwise(0)).alias("resent_posts"))
     )
     return repeats.join(resent, ["day", "hour"], "left").select(
         "day",

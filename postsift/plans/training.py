@@ -165,7 +165,7 @@ def tune_classifier(spark: SparkSession, root: str, seed: int = SEED) -> DataFra
     """Validation area under ROC of each of the 18 grid points."""
     train = split_corpus(spark, root, seed=seed).where(F.col("side") == "train")
     features = _with_fold(encoded(train), seed).persist(StorageLevel.MEMORY_AND_DISK)
-    rows = lr.tune(features, seed=seed)
+    rows = lr.tune(features, seed=seed, rows=features.count())
     features.unpersist()
     best = next(r for r in rows if r["chosen"])
     log.info("best: reg_param %s, max_iter %s, threshold %s", best["reg_param"], best["max_iter"], best["threshold"])
@@ -180,9 +180,10 @@ def train(spark: SparkSession, root: str, out: str, seed: int = SEED, spec: dict
     """
     split = split_corpus(spark, root, seed=seed)
     features = _with_fold(encoded(split, spec), seed).persist(StorageLevel.MEMORY_AND_DISK)
+    total = features.count()
     train_rows = features.where(F.col("side") == "train")
     test_rows = features.where(F.col("side") == "test")
-    rows = lr.tune(train_rows, seed=seed)
+    rows = lr.tune(train_rows, seed=seed, rows=total)
     best = next(r for r in rows if r["chosen"])
     classifier = lr.fit(train_rows, best["reg_param"], best["max_iter"], best["threshold"])
     embedder = TextEmbedder(inputCol="tweet", outputCol="features", encoder=json.dumps(spec))
@@ -194,8 +195,10 @@ def train(spark: SparkSession, root: str, out: str, seed: int = SEED, spec: dict
     train_acc = metrics.accuracy(train_scored, [threshold]).first()
     test_f1 = metrics.weighted_f1(test_scored, [threshold]).first()
     test_acc = metrics.accuracy(test_scored, [threshold]).first()
-    auc = metrics.area_under_roc(test_scored).first()["area"]
-    write_roc(metrics.roc_curve(test_scored), f"{out}/roc")
+    cum = metrics.cumulative_counts(test_scored, bins=metrics.ranges_for(total)).persist(StorageLevel.MEMORY_AND_DISK)
+    auc = metrics.area_from(cum).first()["area"]
+    write_roc(metrics.points_from(cum), f"{out}/roc")
+    cum.unpersist()
     test_scored.unpersist()
     features.unpersist()
     report = {
