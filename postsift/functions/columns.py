@@ -94,7 +94,3 @@ def text_score(text: Column | str, scale: float = 280.0) -> Column:
     """Stand-in score of a text: its length in code points over ``scale``, capped at 1."""
     return F.least(F.lit(1.0), F.char_length(col_of(text)) / F.lit(scale))
 
-
-def seeded_hash(seed: int, *cols: Column | str) -> Column:
-    """A 64-bit hash of the columns under a seed; the same on any partitioning."""
-    return F.xxhash64(F.lit(seed), *[col_of(c) for c in cols])

@@ -108,10 +108,6 @@ def embed_arrays(df: DataFrame, text: str, out: str, spec: dict) -> DataFrame:
     return embed_vectors(df, text, out, spec).withColumn(out, vector_to_array(F.col(out)))
 
 
-def is_python_encoder(spec: dict) -> bool:
-    return spec.get("kind") == "onnx"
-
-
 class TextEmbedder(Transformer, HasInputCol, HasOutputCol, DefaultParamsReadable, DefaultParamsWritable):
     """Embed a text column into an ML vector column with a saved encoder spec."""
 

@@ -134,32 +134,6 @@ def bucket_counts(spark: SparkSession, rows: DataFrame, buckets: list[tuple[str,
     )
 
 
-def written_counts(
-    spark: SparkSession,
-    path: str,
-    buckets: list[tuple[str, str]],
-    schema: T.StructType,
-    fmt: str = "parquet",
-    every_bucket: bool = False,
-) -> DataFrame:
-    """Rows now stored in each listed bucket, 0 for a bucket with no folder.
-
-    Only the partition columns are read, so Parquet answers from file footers.
-    The listed buckets join as a broadcast table bounded by the hours listed.
-    """
-    listed = bucket_table(spark, buckets)
-    try:
-        stored = spark.read.schema(schema).format(fmt).load(path)
-    except AnalysisException:
-        return listed.withColumn("rows", F.lit(0).cast("bigint"))
-    if not every_bucket:
-        stored = stored.join(F.broadcast(listed), BUCKET_COLUMNS, "left_semi")
-    counts = stored.groupBy(*BUCKET_COLUMNS).agg(F.count(F.lit(1)).alias("rows"))
-    return F.broadcast(listed).join(counts, BUCKET_COLUMNS, "left").select(
-        *BUCKET_COLUMNS, F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows")
-    )
-
-
 def read_buckets(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet") -> DataFrame:
     """Rows of the finished, non-empty buckets of a bucketed output.
 

@@ -4,7 +4,6 @@ import hashlib
 import json
 
 import numpy as np
-import pytest
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
