@@ -65,26 +65,32 @@ def positive_probability(model, features: DataFrame) -> DataFrame:
     return model.transform(features).withColumn("score", probability_of_one("probability"))
 
 
-def _fits(train: DataFrame, points: list[tuple[float, int, float]], tol: float, parallelism: int):
-    """One fitted model per distinct (reg_param, max_iter), reusing converged fits."""
+def _fits(train: DataFrame, points: list[tuple[float, int, float]], tol: float, parallelism: int, evaluate=None):
+    """One fitted model per distinct (reg_param, max_iter), reusing converged fits.
+
+    Each regularisation strength is fitted (and, with ``evaluate``, scored) in
+    its own thread, so the independent Spark jobs of different strengths
+    overlap. Returns ``{(reg, iters): (model, evaluate(model) or None)}``.
+    """
     by_reg: dict[float, list[int]] = {}
     for reg, it, _ in points:
         by_reg.setdefault(reg, [])
         if it not in by_reg[reg]:
             by_reg[reg].append(it)
 
-    def fit_reg(reg: float) -> dict[tuple[float, int], LogisticRegressionModel]:
-        models: dict[tuple[float, int], LogisticRegressionModel] = {}
+    def fit_reg(reg: float) -> dict:
+        models: dict = {}
         previous = None
         for it in sorted(by_reg[reg]):
-            if previous is not None and previous.summary.totalIterations < previous.getMaxIter():
+            if previous is not None and previous[0].summary.totalIterations < previous[0].getMaxIter():
                 models[(reg, it)] = previous
                 continue
-            previous = fit(train, reg, it, 0.5, tol)
+            model = fit(train, reg, it, 0.5, tol)
+            previous = (model, evaluate(model) if evaluate is not None else None)
             models[(reg, it)] = previous
         return models
 
-    out: dict[tuple[float, int], LogisticRegressionModel] = {}
+    out: dict = {}
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         for models in pool.map(fit_reg, list(by_reg)):
             out.update(models)
@@ -112,21 +118,21 @@ def tune(
     bins = ranges_for(rows)
     inner = features.where(F.col("fold") < F.lit(train_ratio))
     held = features.where(F.col("fold") >= F.lit(train_ratio))
-    models = _fits(inner, points, tol, parallelism)
-    areas: dict[tuple[float, int], float | None] = {}
-    by_model: dict[int, float | None] = {}
-    for key, model in models.items():
-        if id(model) not in by_model:
-            scored = positive_probability(model, held)
-            by_model[id(model)] = area_under_roc(scored, "score", "label", bins).first()["area"]
-        areas[key] = by_model[id(model)]
-    rows = [
-        {"reg_param": reg, "max_iter": it, "threshold": th, "validation_auc": areas[(reg, it)], "chosen": False}
+
+    def validation_area(model) -> float | None:
+        return area_under_roc(positive_probability(model, held), "score", "label", bins).first()["area"]
+
+    fitted = _fits(inner, points, tol, parallelism, validation_area)
+    rows_out = [
+        {"reg_param": reg, "max_iter": it, "threshold": th, "validation_auc": fitted[(reg, it)][1], "chosen": False}
         for reg, it, th in points
     ]
-    best = max(range(len(rows)), key=lambda i: (rows[i]["validation_auc"] if rows[i]["validation_auc"] is not None else -1.0, -i))
-    rows[best]["chosen"] = True
-    return rows
+    best = max(
+        range(len(rows_out)),
+        key=lambda i: (rows_out[i]["validation_auc"] if rows_out[i]["validation_auc"] is not None else -1.0, -i),
+    )
+    rows_out[best]["chosen"] = True
+    return rows_out
 
 
 def pipeline_model(embedder: TextEmbedder, classifier: LogisticRegressionModel) -> PipelineModel:
