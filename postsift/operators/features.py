@@ -109,18 +109,32 @@ def embed_arrays(df: DataFrame, text: str, out: str, spec: dict) -> DataFrame:
 
 
 class TextEmbedder(Transformer, HasInputCol, HasOutputCol, DefaultParamsReadable, DefaultParamsWritable):
-    """Embed a text column into an ML vector column with a saved encoder spec."""
+    """Embed a text column into an ML vector column with a saved encoder spec.
+
+    With ``normalize`` the text is first fully normalised (white space,
+    NFKC, combining marks, Turkish case folding); a text whose normalisation
+    fails is embedded as it was. Both settings are saved with the model.
+    """
 
     encoder = Param(Params._dummy(), "encoder", "JSON spec of the text encoder", typeConverter=TypeConverters.toString)
+    normalize = Param(Params._dummy(), "normalize", "normalise text before embedding", typeConverter=TypeConverters.toBoolean)
 
     @keyword_only
-    def __init__(self, inputCol: str = "tweet", outputCol: str = "features", encoder: str | None = None):
+    def __init__(
+        self, inputCol: str = "tweet", outputCol: str = "features", encoder: str | None = None, normalize: bool = False
+    ):
         super().__init__()
-        self._setDefault(inputCol="tweet", outputCol="features", encoder=json.dumps(HASHED_TOKENS))
+        self._setDefault(inputCol="tweet", outputCol="features", encoder=json.dumps(HASHED_TOKENS), normalize=False)
         self._set(**self._input_kwargs)
 
     def spec(self) -> dict:
         return json.loads(self.getOrDefault(self.encoder))
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        return embed_vectors(dataset, self.getInputCol(), self.getOutputCol(), self.spec())
+        text = self.getInputCol()
+        if not self.getOrDefault(self.normalize):
+            return embed_vectors(dataset, text, self.getOutputCol(), self.spec())
+        from postsift.functions.unicode import normalize_text_struct
+
+        normalized = dataset.withColumn("__normalized", normalize_text_struct(text)["text"])
+        return embed_vectors(normalized, "__normalized", self.getOutputCol(), self.spec()).drop("__normalized")

@@ -57,6 +57,22 @@ def candidates(spark: SparkSession, root: str, language: str = "tr", period: str
     )
 
 
+def load_examples(spark: SparkSession, path: str, label: int, limit: int = 0, seed: int = SEED) -> DataFrame:
+    """``tweet, label`` from a class corpus written by an extract job, null texts dropped.
+
+    With ``limit`` the class keeps ``min(limit, size)`` rows chosen by seeded
+    hash, the same on any partitioning (see ``operators.sampling``).
+    """
+    from postsift.plans.corpus import CANONICAL_SCHEMA
+    from postsift.sources.csv import read_corpus_csv
+
+    rows = with_label(read_corpus_csv(spark, path, CANONICAL_SCHEMA).where(F.col("tweet_text").isNotNull()), label)
+    if not limit:
+        return rows
+    folded = sampling.fold_copies(rows)
+    return sampling.take_per_class(folded, limit, seed).select("tweet", F.col("label").cast("int").alias("label"))
+
+
 def scored_examples(spark: SparkSession, root: str) -> DataFrame:
     """Every candidate with the stand-in length score."""
     return candidates(spark, root).select("label", "tweet", text_score("tweet").alias("score"))

@@ -152,3 +152,11 @@ def test_resume_skips_finished_and_redoes_partial(spark, tmp_path):
 def test_bucket_strings_survive(spark, sf_dir):
     rows = spark_rows(corpus.run_reprocess_archive_buckets(spark, sf_dir, days=["02"], hours=["05"]).select("day", "hour").distinct())
     assert rows in ([], [("02", "05")])
+
+
+def test_bucket_glob_reads_only_listed_hours(spark, tmp_path):
+    from postsift.sources.archive import bucket_glob
+
+    archive_lines(tmp_path, spark, {("02", "00"): [post(1)], ("02", "01"): [post(2)], ("06", "00"): [post(3)]})
+    rows = read_archive_lines(spark, str(tmp_path / "raw"), bucket_glob(["02", "06"], ["00", "05"]))
+    assert sorted((r.day, r.hour, r.id) for r in rows.collect()) == [("02", "00", 1), ("06", "00", 3)]

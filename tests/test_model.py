@@ -95,3 +95,27 @@ def test_train_and_score_queries(spark, sf_dir, tmp_path):
     assert all(r.probability is None or 0.0 <= r.probability <= 1.0 for r in scores)
     line = spark.read.text(str(tmp_path / "roc" / "line")).first().value
     assert line.startswith("(0.0,0.0)") and line.endswith("(1.0,1.0)")
+
+
+def test_load_examples_caps_each_class(spark, tmp_path):
+    from postsift.plans.corpus import extract_flagged
+    from postsift.sources.csv import write_quoted_csv
+
+    rows = [("tr", "false", "2020-01-0%d" % (i % 9 + 1), None if i == 0 else f"metin {i % 4}") for i in range(30)]
+    posts = spark.createDataFrame(rows, "tweet_language string, is_retweet string, tweet_time string, tweet_text string")
+    for c in ("user_profile_description", "follower_count", "following_count", "account_creation_date"):
+        posts = posts.withColumn(c, F.lit(None).cast("string"))
+    write_quoted_csv(extract_flagged(posts), str(tmp_path / "pos"))
+    every = training.load_examples(spark, str(tmp_path / "pos"), 1)
+    assert every.count() == 29 and {r.label for r in every.collect()} == {1}
+    capped = sorted(tuple(r) for r in training.load_examples(spark, str(tmp_path / "pos"), 1, limit=10).collect())
+    assert len(capped) == 10
+    again = training.load_examples(spark, str(tmp_path / "pos"), 1, limit=10, seed=42)
+    assert sorted(tuple(r) for r in again.collect()) == capped
+
+
+def test_embedder_can_normalize_first(spark):
+    df = spark.createDataFrame([("ISPARTA  İzmir",), ("ısparta izmir",)], "tweet string")
+    embedder = TextEmbedder(inputCol="tweet", outputCol="v", normalize=True)
+    vectors = [r.v.toArray().tolist() for r in embedder.transform(df).collect()]
+    assert vectors[0] == vectors[1]
