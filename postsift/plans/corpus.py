@@ -232,7 +232,14 @@ def run_shrink_archive(
     files. Returns the buckets processed.
     """
     started = time.monotonic()
-    todo = sorted(set(buckets)) if buckets is not None else bucket_io.list_buckets(archive)
+    kept_rows = filters.archive_original(archive, language)
+    if buckets is None:
+        counts = bucket_io.bucket_summary(archive, kept_rows)
+    else:
+        listed = sorted(set(buckets))
+        present = bucket_io.bucket_summary(archive.where(bucket_io.bucket_condition(listed)), kept_rows)
+        counts = {b: present.get(b, 0) for b in listed}
+    todo = sorted(counts)
     if resume:
         done = set(bucket_io.finished_buckets(spark, out))
         todo = [b for b in todo if b not in done]
@@ -243,7 +250,7 @@ def run_shrink_archive(
         selected = archive if everything else archive.where(bucket_io.bucket_condition(group))
         kept = shrink_archive(selected, language).select(*schemas.ARCHIVE_POST_COLUMNS)
         bucket_io.write_bucket_data(kept, out, fmt)
-        bucket_io.record_buckets(out, bucket_io.bucket_counts(spark, kept, group))
+        bucket_io.record_buckets(out, {b: counts[b] for b in group}, spark)
         log.info("shrink_archive: finished %d of %d buckets", min(i + size, len(todo)), len(todo))
     elapsed = time.monotonic() - started
     log.info("shrink_archive: %d buckets in %.1f s", len(todo), elapsed)

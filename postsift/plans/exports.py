@@ -36,13 +36,18 @@ def flagged_text_lines(posts: DataFrame, language: str = "tr") -> DataFrame:
     return flagged_text_line(posts.where(filters.flagged_original(language) & filters.has_text("tweet_text")))
 
 
-def archive_text_lines(archive: DataFrame, language: str = "tr") -> DataFrame:
-    """``day, hour, line`` of original archive posts with text, both counts, flag and language set.
+def exported(archive: DataFrame, language: str = "tr"):
+    """Archive posts that become export lines: original, in ``language``, every field set.
 
     A null short ``text`` drops the post even when its long text is set.
     """
     complete = filters.require_fields("text", "user.followers_count", "user.friends_count", "user.verified", "lang")
-    return archive_record_line(archive.where(complete & filters.archive_original(archive, language)))
+    return complete & filters.archive_original(archive, language)
+
+
+def archive_text_lines(archive: DataFrame, language: str = "tr") -> DataFrame:
+    """``day, hour, line`` of the archive posts :func:`exported` keeps."""
+    return archive_record_line(archive.where(exported(archive, language)))
 
 
 def export_flagged_text(posts: DataFrame, path: str, language: str = "tr") -> None:
@@ -51,7 +56,8 @@ def export_flagged_text(posts: DataFrame, path: str, language: str = "tr") -> No
 
 def export_archive_text(archive: DataFrame, path: str, language: str = "tr") -> None:
     """Write one text folder per hour bucket of ``archive``; every bucket is marked complete."""
-    line_io.write_lines(archive_text_lines(archive, language), path, buckets=bucket_io.list_buckets(archive))
+    counts = bucket_io.bucket_summary(archive, exported(archive, language))
+    line_io.write_lines(archive_text_lines(archive, language), path, buckets=sorted(counts), counts=counts)
 
 
 def export_totals(spark: SparkSession, path: str) -> DataFrame:

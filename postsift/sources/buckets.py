@@ -71,6 +71,16 @@ def list_buckets(df: DataFrame) -> list[tuple[str, str]]:
     return sorted((r["day"], r["hour"]) for r in rows)
 
 
+def bucket_summary(df: DataFrame, kept: Column) -> dict[tuple[str, str], int]:
+    """Rows of ``df`` passing ``kept`` in each of its hour buckets (0 where none pass).
+
+    One aggregate gives both the list of buckets and what each will hold; the
+    result has one entry per hour, so it is bounded by the span, not the data.
+    """
+    rows = df.groupBy(*BUCKET_COLUMNS).agg(F.count_if(F.coalesce(kept, F.lit(False))).alias("rows")).collect()
+    return {(r["day"], r["hour"]): int(r["rows"]) for r in rows}
+
+
 def write_bucket_data(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Write rows into ``day=/hour=`` folders, replacing only the buckets written to.
 
@@ -112,9 +122,17 @@ def finished_buckets(spark: SparkSession, path: str) -> list[tuple[str, str]]:
     return list_buckets(manifest)
 
 
-def record_buckets(path: str, counts: DataFrame) -> None:
-    """Append manifest entries: ``counts`` holds ``day, hour, rows`` of newly finished buckets."""
+def record_buckets(path: str, counts: DataFrame | dict, spark: SparkSession | None = None) -> None:
+    """Append manifest entries for newly finished buckets.
+
+    ``counts`` is a DataFrame of ``day, hour, rows`` or a ``{(day, hour): rows}``
+    dict (then ``spark`` is needed to write it).
+    """
     finished = datetime.now(timezone.utc).replace(tzinfo=None)
+    if isinstance(counts, dict):
+        counts = spark.createDataFrame(
+            [(d, h, n) for (d, h), n in sorted(counts.items())], "day string, hour string, rows bigint"
+        )
     entries = counts.select(
         "day", "hour", F.col("rows").cast("bigint").alias("rows"), F.lit(finished).cast("timestamp").alias("finished_at")
     )
