@@ -320,7 +320,8 @@ WHERE lang = 'tr' AND retweeted_status IS NULL AND "user".verified
 SHRUNK_ARCHIVE_SQL = """
 SELECT id, id_str, created_at, timestamp_ms, text, truncated, lang, source,
        in_reply_to_status_id, in_reply_to_user_id, quoted_status_id,
-       "user", extended_tweet, retweeted_status, entities, day, hour, collected_at
+       "user", extended_tweet, retweeted_status, entities, day, hour,
+       collected_at AT TIME ZONE 'UTC' AS collected_at
 FROM archive_posts
 WHERE lang = 'tr' AND retweeted_status IS NULL
 """

@@ -326,7 +326,7 @@ WITH examples AS (
   WHERE lang = 'tr' AND retweeted_status IS NULL AND "user".verified
     AND coalesce(extended_tweet.full_text, text) IS NOT NULL
 )
-SELECT label, tweet, least(1.0, length(tweet) / 280.0) AS score FROM examples
+SELECT label, tweet, CAST(least(1.0, length(tweet) / 280.0) AS DOUBLE) AS score FROM examples
 """
 
 CLASS_COUNTS_SQL = f"""
@@ -337,7 +337,7 @@ UNION ALL SELECT 1, c1, least(c0, c1) FROM c
 """
 
 _CONFUSION = """
-SELECT t AS threshold,
+SELECT CAST(t AS DOUBLE) AS threshold,
        count(*) FILTER (WHERE score > t AND label = 1) AS tp,
        count(*) FILTER (WHERE score > t AND label = 0) AS fp,
        count(*) FILTER (WHERE score <= t AND label = 1) AS fn,
@@ -347,7 +347,7 @@ FROM s, (VALUES (0.5), (0.7), (0.9)) AS th(t) GROUP BY t
 
 ACCURACY_SQL = f"""
 WITH s AS ({SCORED_EXAMPLES_SQL}), c AS ({_CONFUSION})
-SELECT threshold, tp + fp + fn + tn AS rows, (tp + tn) / (tp + fp + fn + tn) AS accuracy FROM c
+SELECT threshold, tp + fp + fn + tn AS rows, CAST((tp + tn) / (tp + fp + fn + tn) AS DOUBLE) AS accuracy FROM c
 """
 
 WEIGHTED_F1_SQL = f"""
@@ -356,8 +356,8 @@ r AS (SELECT *,
         coalesce(tp / nullif(tp + fp, 0), 0) AS p1, coalesce(tp / nullif(tp + fn, 0), 0) AS r1,
         coalesce(tn / nullif(tn + fn, 0), 0) AS p0, coalesce(tn / nullif(tn + fp, 0), 0) AS r0 FROM c)
 SELECT threshold, tp, fp, fn, tn,
-       (coalesce(2 * p1 * r1 / nullif(p1 + r1, 0), 0) * (tp + fn)
-        + coalesce(2 * p0 * r0 / nullif(p0 + r0, 0), 0) * (tn + fp)) / (tp + fp + fn + tn) AS weighted_f1
+       CAST((coalesce(2 * p1 * r1 / nullif(p1 + r1, 0), 0) * (tp + fn)
+        + coalesce(2 * p0 * r0 / nullif(p0 + r0, 0), 0) * (tn + fp)) / (tp + fp + fn + tn) AS DOUBLE) AS weighted_f1
 FROM r
 """
 
@@ -374,12 +374,12 @@ cum AS (SELECT score, pos, neg,
 
 ROC_CURVE_SQL = f"""
 {_SCORE_CUMULATIVE}
-SELECT 0 AS point, 0.0 AS fpr, 0.0 AS tpr
+SELECT 0 AS point, CAST(0 AS DOUBLE) AS fpr, CAST(0 AS DOUBLE) AS tpr
 UNION ALL
-SELECT rank, cum_neg / N, cum_pos / P FROM cum
+SELECT CAST(rank AS INTEGER), CAST(cum_neg / N AS DOUBLE), CAST(cum_pos / P AS DOUBLE) FROM cum
 """
 
 AREA_UNDER_ROC_SQL = f"""
 {_SCORE_CUMULATIVE}
-SELECT sum(neg * (cum_pos - pos / 2.0)) / (max(P) * max(N)) AS area FROM cum
+SELECT CAST(sum(neg * (cum_pos - pos / 2.0)) / (max(P) * max(N)) AS DOUBLE) AS area FROM cum
 """
