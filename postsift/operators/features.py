@@ -5,9 +5,10 @@ scoring always embeds text the way training did. Two kinds exist:
 
 * ``hashed-tokens``: a bag of white-space-separated tokens hashed into
   ``width`` slots (slot = first 8 hex digits of the token's MD5, as an
-  integer, modulo ``width``). It is pure Spark SQL, runs inside code
-  generation, and needs no model files. It is the stand-in encoder for tests
-  and for machines without a pretrained language model.
+  integer, modulo ``width``). It is pure Spark SQL and needs no model files.
+  It is the stand-in encoder for tests and for machines without a pretrained
+  language model. With ``"uncased": true`` texts are lower-cased first, with
+  Turkish ``I``/``İ`` mapped to ``ı``/``i``.
 * ``onnx``: a pretrained transformer exported to ONNX plus its ``tokenizers``
   JSON, run per Arrow batch in a pandas UDF; the session and tokenizer are
   loaded once per Python worker and reused across batches. The first token's
@@ -45,14 +46,20 @@ def hashed_token_slots(text: Column, width: int) -> Column:
     return F.transform(tokens, lambda t: F.pmod(F.conv(F.substring(F.md5(t), 1, 8), 16, 10).cast("bigint"), F.lit(width)))
 
 
-def hashed_token_counts(df: DataFrame, text: str, out: str, width: int = 256) -> DataFrame:
+def uncased(text: Column) -> Column:
+    """Lower-case with the Turkish dotted and dotless I mapping, JVM-side."""
+    return F.lower(F.translate(text, "Iİ", "ıi"))
+
+
+def hashed_token_counts(df: DataFrame, text: str, out: str, width: int = 256, lower: bool = False) -> DataFrame:
     """Adds ``out``: a sparse vector of token counts per slot.
 
     Slots are named ``"0"`` .. ``"width-1"`` and counted by a count vectorizer
     whose vocabulary is exactly those names in order, so slot ``i`` is vector
     index ``i``; the count is a hash-map lookup per token, in the JVM.
     """
-    slots = F.transform(hashed_token_slots(F.col(text), width), lambda s: s.cast("string"))
+    source = uncased(F.col(text)) if lower else F.col(text)
+    slots = F.transform(hashed_token_slots(source, width), lambda s: s.cast("string"))
     vectorizer = CountVectorizerModel.from_vocabulary([str(i) for i in range(width)], inputCol="__slots", outputCol=out)
     return vectorizer.transform(df.withColumn("__slots", slots)).drop("__slots")
 
@@ -97,7 +104,7 @@ def embed_vectors(df: DataFrame, text: str, out: str, spec: dict) -> DataFrame:
     """Adds ``out``: the ML vector of ``text`` under an encoder spec."""
     kind = spec.get("kind")
     if kind == "hashed-tokens":
-        return hashed_token_counts(df, text, out, int(spec.get("width", 256)))
+        return hashed_token_counts(df, text, out, int(spec.get("width", 256)), bool(spec.get("uncased", False)))
     if kind == "onnx":
         return df.withColumn(out, array_to_vector(_onnx_embedder(spec)(F.col(text))))
     raise ValueError(f"unknown encoder kind {kind!r}")

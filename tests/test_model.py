@@ -119,3 +119,12 @@ def test_embedder_can_normalize_first(spark):
     embedder = TextEmbedder(inputCol="tweet", outputCol="v", normalize=True)
     vectors = [r.v.toArray().tolist() for r in embedder.transform(df).collect()]
     assert vectors[0] == vectors[1]
+
+
+def test_uncased_encoder_ignores_case(spark):
+    df = spark.createDataFrame([("Kedi ISPARTA",), ("kedi ısparta",)], "tweet string")
+    spec = {**HASHED_TOKENS, "uncased": True}
+    got = [r.e for r in embed_arrays(df, "tweet", "e", spec).collect()]
+    assert got[0] == got[1]
+    cased = [r.e for r in embed_arrays(df, "tweet", "e", HASHED_TOKENS).collect()]
+    assert cased[0] != cased[1]
