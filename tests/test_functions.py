@@ -111,3 +111,19 @@ def test_normalize_failure_keeps_raw_text(spark):
     df = spark.createDataFrame([("fine",), ("boom",)], "t string")
     out = df.select(U.normalize_text_struct("t", sentence_factory=broken).alias("n")).collect()
     assert [(r.n.text, r.n.failed) for r in out] == [("fine", False), ("boom", True)]
+
+
+def java_month(s):
+    """Month label by the split rule: split on '-', drop trailing empty pieces, three pieces needed."""
+    if s is None:
+        return "null"
+    parts = s.split("-")
+    while parts and parts[-1] == "":
+        parts.pop()
+    return f"{parts[0]}-{parts[1]}" if len(parts) == 3 else "unknown"
+
+
+@settings(max_examples=40, deadline=None)
+@given(st.lists(st.one_of(st.none(), st.text(alphabet=st.sampled_from(list("0123-/ an\n")), max_size=12)), min_size=1, max_size=10))
+def test_month_bucket_matches_split_rule(spark, values):
+    assert one_column(spark, values, C.month_bucket) == [java_month(v) for v in values]
