@@ -299,6 +299,37 @@ def author_scores(spark: SparkSession, root: str, model_path: str | None = None,
     )
 
 
+def score_distribution(
+    spark: SparkSession, root: str, model_path: str | None = None, bins: int = 20, language: str = "tr"
+) -> DataFrame:
+    """Rows per probability bin of each source: ``flagged`` and ``verified`` corpora, ``archive`` posts.
+
+    Bins are ``bins`` equal widths over [0, 1] (1.0 falls in the last bin), so
+    two runs' histograms line up. Counting combines map-side per
+    ``(source, bin)``; every bin of every source appears, empty ones with 0.
+    """
+    model = lr.load_model(model_path or trained_model_path(spark, root))
+    examples = candidates(spark, root, language).select(
+        F.when(F.col("label") == 1, F.lit("flagged")).otherwise(F.lit("verified")).alias("source"), F.col("tweet").alias("text")
+    )
+    archive = tables.archive_posts(spark, root)
+    posts = archive.where(archive_original(archive, language)).select(F.lit("archive").alias("source"), full_text().alias("text"))
+    texts = examples.unionByName(posts.where(F.col("text").isNotNull()))
+    scored = lr.score_texts(model, texts, "text")
+    binned = scored.select("source", F.least(F.floor(F.col("probability") * bins), F.lit(bins - 1)).cast("int").alias("bin"))
+    counts = binned.groupBy("source", "bin").agg(F.count(F.lit(1)).alias("rows"))
+    grid = spark.createDataFrame(
+        [(src, b) for src in ("flagged", "verified", "archive") for b in range(bins)], "source string, bin int"
+    )
+    return F.broadcast(grid).join(counts, ["source", "bin"], "left").select(
+        "source",
+        "bin",
+        (F.col("bin") / F.lit(float(bins))).alias("lower"),
+        ((F.col("bin") + 1) / F.lit(float(bins))).alias("upper"),
+        F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"),
+    )
+
+
 def embed_text(spark: SparkSession, root: str, spec: dict = HASHED_TOKENS) -> DataFrame:
     """``label, tweet, embedding`` for every balanced-corpus example."""
     corpus = build_training_corpus(spark, root).select("label", "tweet")

@@ -128,3 +128,15 @@ def test_uncased_encoder_ignores_case(spark):
     assert got[0] == got[1]
     cased = [r.e for r in embed_arrays(df, "tweet", "e", HASHED_TOKENS).collect()]
     assert cased[0] != cased[1]
+
+
+def test_score_distribution_covers_every_scored_text(spark, sf_dir, tmp_path):
+    training.train(spark, sf_dir, str(tmp_path))
+    hist = training.score_distribution(spark, sf_dir, model_path=str(tmp_path / "model")).collect()
+    assert len(hist) == 60 and all(r.rows >= 0 for r in hist)
+    by_source = {}
+    for r in hist:
+        by_source[r.source] = by_source.get(r.source, 0) + r.rows
+    examples = {r.label: r.examples for r in training.class_counts(spark, sf_dir).collect()}
+    assert by_source["flagged"] == examples[1] and by_source["verified"] == examples[0]
+    assert by_source["archive"] == training.score_archive_posts(spark, sf_dir, model_path=str(tmp_path / "model")).count()
