@@ -3,6 +3,9 @@
 import math
 from collections import Counter
 
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
 from postsift.operators import aggregations as agg
 from postsift.operators import sampling
 
@@ -63,3 +66,26 @@ def test_split_is_seeded_complete_and_near_three_quarters(spark):
     assert abs(tests - 0.25 * n) <= 3 * math.sqrt(0.1875 * n) + 1
     hot = [r for r in sides if r.tweet == "p0"]
     assert {r.side for r in hot} == {"train", "test"}
+
+
+@settings(max_examples=12, deadline=None)
+@given(
+    st.lists(st.tuples(st.sampled_from(["a", "b", "c", "d", "", "ç", "a b"]), st.integers(0, 1)), max_size=60),
+    st.integers(1, 7),
+    st.integers(0, 5),
+)
+def test_balance_properties(spark, rows, partitions, limit):
+    df = spark.createDataFrame(rows, "tweet string, label int") if rows else spark.createDataFrame([], "tweet string, label int")
+    got, sizes, quota = chosen(df, limit=limit)
+    again, _, _ = chosen(df.repartition(partitions), limit=limit)
+    available = Counter((label, text) for text, label in rows)
+    expected = min(sizes.get(0, 0), sizes.get(1, 0))
+    if limit:
+        expected = min(expected, limit)
+    assert quota == expected
+    assert got == again
+    assert all(n <= available[k] for k, n in got.items())
+    per_label = Counter()
+    for (label, _), n in got.items():
+        per_label[label] += n
+    assert per_label[0] == per_label[1] == expected or expected == 0 and not got
