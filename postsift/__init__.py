@@ -12,3 +12,12 @@ Subpackages:
 * ``plans``     end-to-end batch jobs.
 * ``streaming`` Structured Streaming versions of the archive jobs and scoring.
 """
+
+import sys
+
+from pyspark import cloudpickle
+
+# Python UDFs defined in this package (Unicode normalisation, the ONNX
+# encoder) are pickled by value, so they travel with their tasks and Python
+# workers need not be able to import the package themselves.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
