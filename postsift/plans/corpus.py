@@ -180,7 +180,7 @@ def run_canonical_corpus(spark: SparkSession, root: str, out: str | None = None)
     """Write one canonical table for both sources and return it as read back."""
     out = out or fresh_dir(spark, "canonical_corpus")
     corpus = canonical_corpus(tables.flagged_posts(spark, root), tables.archive_posts(spark, root))
-    corpus.write.mode("overwrite").parquet(out)
+    corpus.write.mode("errorifexists").parquet(out)
     return spark.read.parquet(out)
 
 
@@ -189,7 +189,7 @@ def run_extract_flagged_by_month(spark: SparkSession, root: str, out: str | None
     out = out or fresh_dir(spark, "extract_flagged_by_month")
     rows = extract_flagged_by_month(tables.flagged_posts(spark, root), language)
     (
-        rows.write.mode("overwrite")
+        rows.write.mode("errorifexists")
         .options(header="true", quote='"', escape='"', quoteAll="true", nullValue="\\N")
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")

@@ -133,10 +133,10 @@ def binned_roc_curve(spark: SparkSession, root: str) -> DataFrame:
 
 def write_roc(points: DataFrame, path: str) -> DataFrame:
     """Keep the points as a table under ``path/points`` and the one-line form under ``path/line``."""
-    points.write.mode("overwrite").parquet(f"{path}/points")
+    points.write.mode("errorifexists").parquet(f"{path}/points")
     stored = points.sparkSession.read.parquet(f"{path}/points")
     line = metrics.roc_line(stored)
-    line.coalesce(1).write.mode("overwrite").text(f"{path}/line")
+    line.coalesce(1).write.mode("errorifexists").text(f"{path}/line")
     return line
 
 
