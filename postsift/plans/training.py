@@ -209,8 +209,10 @@ def train(spark: SparkSession, root: str, out: str, seed: int = SEED, spec: dict
     train_scored = lr.positive_probability(classifier, train_rows)
     test_scored = lr.positive_probability(classifier, test_rows).persist(StorageLevel.MEMORY_AND_DISK)
     train_acc = metrics.accuracy(train_scored, [threshold]).first()
+    # One confusion pass over the test rows gives their count, accuracy and weighted F1.
     test_f1 = metrics.weighted_f1(test_scored, [threshold]).first()
-    test_acc = metrics.accuracy(test_scored, [threshold]).first()
+    test_n = test_f1["tp"] + test_f1["fp"] + test_f1["fn"] + test_f1["tn"]
+    test_acc = {"rows": test_n, "accuracy": (test_f1["tp"] + test_f1["tn"]) / test_n if test_n else None}
     cum = metrics.cumulative_counts(test_scored, bins=metrics.ranges_for(total)).persist(StorageLevel.MEMORY_AND_DISK)
     auc = metrics.area_from(cum).first()["area"]
     write_roc(metrics.points_from(cum), f"{out}/roc")
