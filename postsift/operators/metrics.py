@@ -207,7 +207,8 @@ def binned_roc_curve(scored: DataFrame, score: str = "score", label: str = "labe
     if distinct <= max_bins:
         binned = counts.withColumn("bin", F.col("score"))
     else:
-        binned = _with_range(counts, max_bins).withColumnRenamed("range", "bin")
+        # Bins hold about equally many rows, so a crowded range of scores is cut finely.
+        binned = _with_range(counts, max_bins, scored.select(F.col(score).alias("score"))).withColumnRenamed("range", "bin")
     per_bin = binned.groupBy("bin").agg(F.sum("pos").alias("pos"), F.sum("neg").alias("neg"))
     # At most ``max_bins`` rows: the ordered window runs on that small table.
     down = Window.orderBy(F.desc("bin")).rowsBetween(Window.unboundedPreceding, Window.currentRow)

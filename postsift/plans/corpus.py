@@ -26,7 +26,7 @@ from postsift.operators import filters
 from postsift.operators.projections import canonical_from_flat, canonical_from_nested
 from postsift.sources import buckets as bucket_io
 from postsift.sources import tables
-from postsift.sources.csv import read_corpus_csv, write_quoted_csv
+from postsift.sources.csv import escape_markers, read_corpus_csv, write_quoted_csv
 from postsift.sources.workspace import fresh_dir
 
 log = logging.getLogger("postsift")
@@ -189,7 +189,7 @@ def run_extract_flagged_by_month(spark: SparkSession, root: str, out: str | None
     out = out or fresh_dir(spark, "extract_flagged_by_month")
     rows = extract_flagged_by_month(tables.flagged_posts(spark, root), language)
     (
-        rows.write.mode("errorifexists")
+        escape_markers(rows).write.mode("errorifexists")
         .options(header="true", quote='"', escape='"', quoteAll="true", nullValue="\\N")
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
@@ -197,7 +197,8 @@ def run_extract_flagged_by_month(spark: SparkSession, root: str, out: str | None
         .csv(out)
     )
     schema = T.StructType(CANONICAL_SCHEMA.fields + [T.StructField("period", T.StringType())])
-    back = read_corpus_csv(spark, out, schema)
+    # The folder name can't hold an empty period, so it is taken from the time again.
+    back = read_corpus_csv(spark, out, schema).withColumn("period", F.substring("tweet_time", 1, 7))
     for r in back.groupBy("period").count().orderBy("period").collect():
         log.info("extract_flagged_by_month: %s kept %s", r["period"], r["count"])
     return back

@@ -284,17 +284,17 @@ def author_scores(spark: SparkSession, root: str, model_path: str | None = None,
 
     Aggregated per author id with partial aggregation, so a very prolific
     account is folded map-side. ``screen_name`` is the one on the author's
-    latest collected post. Meant for review, not as a verdict on an account.
+    latest collected post, of several the one with the largest id. Meant for review, not as a verdict on an account.
     """
     model = lr.load_model(model_path or trained_model_path(spark, root))
     archive = tables.archive_posts(spark, root)
     posts = archive.where(archive_original(archive, language)).select(
-        F.col("user.id").alias("author_id"), F.col("user.screen_name").alias("screen_name"), "collected_at",
-        full_text().alias("text"),
+        F.col("user.id").alias("author_id"), F.col("user.screen_name").alias("screen_name"),
+        F.struct("collected_at", "id").alias("latest"), full_text().alias("text"),
     )
     scored = lr.score_texts(model, posts.where(F.col("text").isNotNull() & F.col("author_id").isNotNull()), "text")
     return scored.groupBy("author_id").agg(
-        F.max_by("screen_name", "collected_at").alias("screen_name"),
+        F.max_by("screen_name", "latest").alias("screen_name"),
         F.count(F.lit(1)).alias("posts"),
         F.avg("probability").alias("mean_probability"),
         F.max("probability").alias("max_probability"),

@@ -11,7 +11,9 @@ empty string as ``""``), so a write followed by a read returns the same rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -65,19 +67,30 @@ def read_quoted_csv(
     return reader.csv(path)
 
 
+def _change_strings(df: DataFrame, change: Callable[[Column], Column]) -> DataFrame:
+    kinds = {f.name: f.dataType for f in df.schema}
+    return df.select(*(change(F.col(f"`{c}`")).alias(c) if k == T.StringType() else F.col(f"`{c}`") for c, k in kinds.items()))
+
+
+def escape_markers(df: DataFrame) -> DataFrame:
+    """Put a backslash before strings that would read as the null marker, or as a marker escaped like this."""
+    return _change_strings(df, lambda c: F.when(c.rlike(r"^\\+N$"), F.concat(F.lit("\\"), c)).otherwise(c))
+
+
 def write_quoted_csv(df: DataFrame, path: str, mode: str = "overwrite", null_value: str = CORPUS_NULL) -> None:
     """Write headered CSV with every field quoted and quotes doubled.
 
     With every field quoted Spark writes a null and an empty string alike, so
-    nulls are written as ``null_value``; read the files back with the same
-    marker (:func:`read_corpus_csv`).
+    nulls are written as ``null_value``; read the files back with
+    :func:`read_corpus_csv`, which also undoes :func:`escape_markers`.
     """
-    df.write.mode(mode).options(**WRITE_OPTIONS).option("nullValue", null_value).csv(path)
+    escape_markers(df).write.mode(mode).options(**WRITE_OPTIONS).option("nullValue", null_value).csv(path)
 
 
 def read_corpus_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read files written by :func:`write_quoted_csv` under a declared schema."""
-    return read_quoted_csv(spark, path, schema=schema, null_value=CORPUS_NULL)
+    rows = read_quoted_csv(spark, path, schema=schema, null_value=CORPUS_NULL)
+    return _change_strings(rows, lambda c: F.when(c.rlike(r"^\\{2,}N$"), F.substring(c, 2, F.length(c))).otherwise(c))
 
 
 # Stand-in for a quoted empty field while a release is parsed. Spark's CSV

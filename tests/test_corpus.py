@@ -160,3 +160,14 @@ def test_bucket_glob_reads_only_listed_hours(spark, tmp_path):
     archive_lines(tmp_path, spark, {("02", "00"): [post(1)], ("02", "01"): [post(2)], ("06", "00"): [post(3)]})
     rows = read_archive_lines(spark, str(tmp_path / "raw"), bucket_glob(["02", "06"], ["00", "05"]))
     assert sorted((r.day, r.hour, r.id) for r in rows.collect()) == [("02", "00", 1), ("06", "00", 3)]
+
+
+def test_null_markers_in_texts_survive_csv(spark, tmp_path):
+    from pyspark.sql import types as T
+
+    from postsift.sources.csv import read_corpus_csv, write_quoted_csv
+
+    schema = T.StructType([T.StructField("a", T.StringType()), T.StructField("b", T.StringType())])
+    rows = [("\\N", None), ("\\\\N", ""), ("\\\\\\N", "N"), (None, "x\\N")]
+    write_quoted_csv(spark.createDataFrame(rows, schema), str(tmp_path / "out"))
+    assert sorted(map(str, read_corpus_csv(spark, str(tmp_path / "out"), schema).collect())) == sorted(map(str, spark.createDataFrame(rows, schema).collect()))

@@ -72,3 +72,14 @@ def test_metric_queries_match_sql(spark, sf_dir, con):
     assert_same(training.weighted_f1(spark, sf_dir), con, training.WEIGHTED_F1_SQL)
     assert_same(training.roc_curve(spark, sf_dir), con, training.ROC_CURVE_SQL)
     assert_same(training.area_under_roc(spark, sf_dir), con, training.AREA_UNDER_ROC_SQL)
+
+
+def test_bins_follow_crowded_scores(spark):
+    rows = spark.range(60_000).selectExpr(
+        "CASE WHEN id % 20 = 0 THEN id / 60000D ELSE 0.5 + (id % 5000) * 1e-7 END AS score",
+        "CASE WHEN id % 20 = 0 THEN id % 3 ELSE CAST(id % 5000 > 2500 AS BIGINT) END AS label",
+    ).where("label < 2")
+    points = metrics.binned_roc_curve(rows, max_bins=100).orderBy("point").collect()
+    area = sum((b.fpr - a.fpr) * (a.tpr + b.tpr) / 2 for a, b in zip(points, points[1:]))
+    exact = metrics.area_under_roc(rows).first()[0]
+    assert abs(area - exact) < 0.01
