@@ -112,11 +112,12 @@ def revealing_terms(docs: DataFrame, text_col: str = "text") -> DataFrame:
     near = mentions.select("entity", F.explode(F.array_distinct(F.split("context", WORD_GAP))).alias("term")).where(F.length("term") >= 3)
     linked = near.groupBy("entity", "term").agg(F.count("*").alias("contexts")).where(F.col("contexts") >= LEAST_CONTEXTS)
     candidates = linked.groupBy("term").agg(F.max("contexts").alias("contexts")).checkpoint()
-    words = texts.select(F.xxhash64("text").alias("text_key"), F.explode(F.array_distinct(F.split(F.lower("text"), WORD_GAP))).alias("term"))
-    places = words.join(broadcast_if_small(candidates), "term").distinct().checkpoint()
-    spread = places.groupBy("term", "contexts").agg(F.count("*").alias("texts"))
-    revealing = spread.where(F.col("contexts") >= DISCLOSURE * F.col("texts")).select("term")
-    return places.select("text_key", "term").join(revealing, "term")
+    keyed = texts.select(F.xxhash64("text").alias("text_key"), "text")
+    words = lambda rows: rows.select("text_key", F.explode(F.array_distinct(F.split(F.lower("text"), WORD_GAP))).alias("term"))
+    # Words are counted before they meet the candidates, most of which are common words in a great many texts.
+    frequency = words(keyed.groupBy("text_key").agg(F.first("text").alias("text"))).groupBy("term").agg(F.count("*").alias("texts"))
+    revealing = frequency.join(broadcast_if_small(candidates), "term").where(F.col("contexts") >= DISCLOSURE * F.col("texts"))
+    return words(keyed).join(broadcast_if_small(revealing.select("term").checkpoint()), "term").select("text_key", "term").distinct()
 
 
 def find(docs: DataFrame, text_col: str = "text") -> DataFrame:
