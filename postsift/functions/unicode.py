@@ -8,7 +8,10 @@ dotless I mapping runs JVM-side with ``translate`` before the fold.
 
 from __future__ import annotations
 
+import sys
 import unicodedata
+from collections.abc import Iterator
+from functools import cache
 
 import pandas as pd
 from pyspark.sql import Column
@@ -55,12 +58,13 @@ def _casefolder():
     return casefold
 
 
-def _mark_stripper():
-    @F.pandas_udf(T.StringType())
-    def strip(values: pd.Series) -> pd.Series:
-        return _map(values, _strip_marks)
-
-    return strip
+@cache
+def _combining_marks() -> str:
+    """A regular expression for every code point whose canonical combining class is not 0."""
+    marks = [i for i in range(sys.maxunicode + 1) if unicodedata.combining(chr(i))]
+    starts = [i for i in marks if not unicodedata.combining(chr(i - 1))]
+    ends = [i for i in marks if not unicodedata.combining(chr(i + 1))]
+    return "[" + "".join(f"\\x{{{a:x}}}-\\x{{{b:x}}}" for a, b in zip(starts, ends)) + "]+"
 
 
 def unicode_normalize(c: Column | str, form: str = "NFKC") -> Column:
@@ -70,7 +74,7 @@ def unicode_normalize(c: Column | str, form: str = "NFKC") -> Column:
 
 def strip_combining(c: Column | str) -> Column:
     """Delete every code point whose canonical combining class is not 0."""
-    return _mark_stripper()(col_of(c))
+    return F.regexp_replace(col_of(c), _combining_marks(), "")
 
 
 def fold_case(c: Column | str, turkish: bool = True) -> Column:
@@ -98,21 +102,18 @@ def _text_normalizer(form: str, lower: bool, turkish: bool, strip_marks: bool, s
     schema = T.StructType([T.StructField("text", T.StringType()), T.StructField("failed", T.BooleanType())])
 
     @F.pandas_udf(schema)
-    def normalize(values: pd.Series) -> pd.DataFrame:
+    def normalize(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         sentence_fn = sentence_factory() if sentence_factory is not None else None
-        texts, failed = [], []
-        for v in values:
-            if v is None:
-                texts.append(None)
-                failed.append(False)
-                continue
-            try:
-                texts.append(_normalize_one(v, form, lower, turkish, strip_marks, sentence_fn))
-                failed.append(False)
-            except Exception:
-                texts.append(v)
-                failed.append(True)
-        return pd.DataFrame({"text": texts, "failed": failed})
+        for values in batches:
+            texts, failed = [], []
+            for v in values:
+                try:
+                    texts.append(None if v is None else _normalize_one(v, form, lower, turkish, strip_marks, sentence_fn))
+                    failed.append(False)
+                except Exception:
+                    texts.append(None)
+                    failed.append(True)
+            yield pd.DataFrame({"text": pd.Series(texts, dtype=object), "failed": failed})
 
     return normalize
 
@@ -131,15 +132,15 @@ def normalize_text_struct(
     Steps, in order: white space collapsed (JVM-side), Unicode form, combining
     marks removed, an optional per-text spelling step, then Turkish I mapping
     and full case folding. ``sentence_factory`` returns a ``str -> str``
-    function; it is called once per batch so that heavy normalisers load once
-    per worker. A row whose normalisation raises keeps its input text and is
-    flagged ``failed``. Under NFD or NFKD, ``İ`` loses its dot before the
-    Turkish mapping and ends as ``ı``.
+    function; it is called once per task, so heavy normalisers load only once
+    there. A row whose normalisation raises keeps its input text, white space
+    included, and is flagged ``failed``. Under NFD or NFKD, ``İ`` loses its dot
+    before the Turkish mapping and ends as ``ı``.
     """
-    c = col_of(c)
-    if collapse:
-        c = collapse_whitespace(c)
-    return _text_normalizer(_check_form(form), lower, turkish, strip_marks, sentence_factory)(c)
+    raw = col_of(c)
+    source = collapse_whitespace(raw) if collapse else raw
+    done = _text_normalizer(_check_form(form), lower, turkish, strip_marks, sentence_factory)(source)
+    return F.struct(F.when(done["failed"], raw).otherwise(done["text"]).alias("text"), done["failed"].alias("failed"))
 
 
 def normalize_text(c: Column | str, **options) -> Column:

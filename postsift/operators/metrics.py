@@ -24,15 +24,6 @@ from pyspark.sql import functions as F
 
 COARSE_BINS = 1000
 
-# Inputs of at most this many rows take their running totals in one ordered
-# window (a bounded amount of work for one task) instead of score ranges.
-SINGLE_RANGE_ROWS = 1_000_000
-
-
-def ranges_for(rows: int | None) -> int:
-    """Score ranges to use for an input of ``rows`` rows (unknown: the full count)."""
-    return 1 if rows is not None and rows <= SINGLE_RANGE_ROWS else COARSE_BINS
-
 
 def _div(a: Column, b: Column) -> Column:
     return F.try_divide(a.cast("double"), b.cast("double"))
@@ -148,19 +139,9 @@ def cumulative_counts(scored: DataFrame, score: str = "score", label: str = "lab
 def roc_curve(scored: DataFrame, score: str = "score", label: str = "label", bins: int = COARSE_BINS) -> DataFrame:
     """Exact ROC: point 0 is (0, 0), then one point per distinct score, descending.
 
-    With no positive or no negative rows the rates are null.
+    With no positive or no negative rows both rates are null on every point.
     """
-    cum = cumulative_counts(scored, score, label, bins)
-    points = cum.select(
-        F.col("rank").cast("int").alias("point"),
-        _div(F.col("cum_neg"), F.col("N")).alias("fpr"),
-        _div(F.col("cum_pos"), F.col("P")).alias("tpr"),
-    )
-    totals = scored.agg(F.count_if(F.col(label) == 1).alias("P"), F.count_if(F.col(label) == 0).alias("N"))
-    origin = totals.select(
-        F.lit(0).alias("point"), _div(F.lit(0), F.col("N")).alias("fpr"), _div(F.lit(0), F.col("P")).alias("tpr")
-    )
-    return origin.unionByName(points)
+    return points_from(cumulative_counts(scored, score, label, bins), score_counts(scored, score, label))
 
 
 def area_under_roc(scored: DataFrame, score: str = "score", label: str = "label", bins: int = COARSE_BINS) -> DataFrame:
@@ -173,18 +154,28 @@ def area_under_roc(scored: DataFrame, score: str = "score", label: str = "label"
     return area_from(cumulative_counts(scored, score, label, bins))
 
 
-def points_from(cum: DataFrame) -> DataFrame:
-    """ROC points (origin included) from :func:`cumulative_counts`."""
+def _origin(counts: DataFrame) -> DataFrame:
+    """Point 0 of a curve, from the ``pos`` and ``neg`` of its per-score counts."""
+    totals = counts.agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"))
+    return totals.select(F.lit(0).alias("point"), *_rates(F.lit(0), F.lit(0), F.col("N"), F.col("P")))
+
+
+def _rates(neg: Column, pos: Column, all_neg: Column, all_pos: Column) -> list[Column]:
+    """``fpr`` and ``tpr``; both null when either class has no rows."""
+    both = (all_neg > 0) & (all_pos > 0)
+    return [F.when(both, _div(neg, all_neg)).alias("fpr"), F.when(both, _div(pos, all_pos)).alias("tpr")]
+
+
+def points_from(cum: DataFrame, counts: DataFrame) -> DataFrame:
+    """ROC points, origin included, from :func:`cumulative_counts` and :func:`score_counts`.
+
+    Both are built on the same counts per score, whose shuffle Spark does once.
+    A caller that keeps ``cum`` cached passes it as ``counts`` too.
+    """
     points = cum.select(
-        F.col("rank").cast("int").alias("point"),
-        _div(F.col("cum_neg"), F.col("N")).alias("fpr"),
-        _div(F.col("cum_pos"), F.col("P")).alias("tpr"),
-    )
-    totals = cum.agg(F.max("P").alias("P"), F.max("N").alias("N"))
-    origin = totals.select(
-        F.lit(0).alias("point"), _div(F.lit(0), F.col("N")).alias("fpr"), _div(F.lit(0), F.col("P")).alias("tpr")
+        F.col("rank").cast("int").alias("point"), *_rates(F.col("cum_neg"), F.col("cum_pos"), F.col("N"), F.col("P"))
     )
-    return origin.unionByName(points)
+    return _origin(counts).unionByName(points)
 
 
 def area_from(cum: DataFrame) -> DataFrame:
@@ -215,14 +206,9 @@ def binned_roc_curve(scored: DataFrame, score: str = "score", label: str = "labe
     everything = Window.partitionBy(F.lit(0))
     points = per_bin.select(
         F.row_number().over(Window.orderBy(F.desc("bin"))).cast("int").alias("point"),
-        _div(F.sum("neg").over(down), F.sum("neg").over(everything)).alias("fpr"),
-        _div(F.sum("pos").over(down), F.sum("pos").over(everything)).alias("tpr"),
-    )
-    totals = scored.agg(F.count_if(F.col(label) == 1).alias("P"), F.count_if(F.col(label) == 0).alias("N"))
-    origin = totals.select(
-        F.lit(0).alias("point"), _div(F.lit(0), F.col("N")).alias("fpr"), _div(F.lit(0), F.col("P")).alias("tpr")
+        *_rates(F.sum("neg").over(down), F.sum("pos").over(down), F.sum("neg").over(everything), F.sum("pos").over(everything)),
     )
-    return origin.unionByName(points)
+    return _origin(counts).unionByName(points)
 
 
 def plain_decimal(c: Column | str, places: int = 4) -> Column:

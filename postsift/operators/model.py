@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postsift.operators.features import TextEmbedder
-from postsift.operators.metrics import area_under_roc, ranges_for
+from postsift.operators.metrics import area_under_roc
 
 # The search grid: L2 strength, iteration cap and decision threshold, in grid order.
 REG_PARAMS = [0.1, 0.01, 0.001]
@@ -104,23 +104,20 @@ def tune(
     seed: int = 42,
     tol: float = 1e-6,
     parallelism: int = 3,
-    rows: int | None = None,
 ) -> list[dict]:
     """Validation area under ROC of every grid point, fitted on a seeded ``train_ratio`` hold-out.
 
     ``features`` holds ``features, label`` and a ``fold`` column in [0, 1)
     that decides the hold-out (rows below ``train_ratio`` train). Returns one
     dict per point in grid order with ``chosen`` set on the best area, ties
-    going to the earliest point. ``rows``, the size of ``features`` when
-    known, lets small hold-outs take their ROC totals in one window.
+    going to the earliest point.
     """
     points = points or grid()
-    bins = ranges_for(rows)
     inner = features.where(F.col("fold") < F.lit(train_ratio))
     held = features.where(F.col("fold") >= F.lit(train_ratio))
 
     def validation_area(model) -> float | None:
-        return area_under_roc(positive_probability(model, held), "score", "label", bins).first()["area"]
+        return area_under_roc(positive_probability(model, held), "score", "label").first()["area"]
 
     fitted = _fits(inner, points, tol, parallelism, validation_area)
     rows_out = [

@@ -41,9 +41,9 @@ def fold_copies(examples: DataFrame, text: str = "tweet", label: str = "label")
     return examples.groupBy(label, text).agg(F.count(F.lit(1)).alias("copies"))
 
 
-def class_sizes(folded: DataFrame, label: str = "label") -> dict[int, int]:
-    """Rows per class, from the folded table (a handful of numbers to the driver)."""
-    return {r[label]: int(r["n"]) for r in folded.groupBy(label).agg(F.sum("copies").alias("n")).collect()}
+def class_sizes(examples: DataFrame, label: str = "label") -> dict[int, int]:
+    """Rows per class (a handful of numbers to the driver); no text is shuffled for it."""
+    return {r[label]: int(r["n"]) for r in examples.groupBy(label).agg(F.count(F.lit(1)).alias("n")).collect()}
 
 
 def take_per_class(
@@ -119,14 +119,13 @@ def balance_classes(
     output size is known exactly here, and iterative training over it pays a
     task per partition on every pass.
     """
-    folded = fold_copies(examples, text, label)
-    sizes = class_sizes(folded, label)
+    sizes = class_sizes(examples, label)
     counts = {v: sizes.get(v, 0) for v in labels}
     quota = min(counts.values())
     if limit:
         quota = min(quota, limit)
     partitions = max(1, -(-quota * len(labels) // rows_per_partition))
-    return take_per_class(folded, quota, seed, text, label, partitions), counts, quota
+    return take_per_class(fold_copies(examples, text, label), quota, seed, text, label, partitions), counts, quota
 
 
 def split_side(seed: int, train: float, *cols: str):

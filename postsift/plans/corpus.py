@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import logging
 import time
+from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -219,18 +220,19 @@ def run_shrink_archive(
     language: str = "tr",
     buckets: list[tuple[str, str]] | None = None,
     resume: bool = False,
-    buckets_per_job: int | None = None,
     fmt: str = "parquet",
 ) -> list[tuple[str, str]]:
     """Shrink the archive into ``out/day=DD/hour=HH`` and record finished buckets.
 
     ``buckets`` limits the run to the listed ``(day, hour)`` pairs (a listed
     pair with no lines is simply finished with 0 rows); by default every
-    bucket of the input is processed. Each group of ``buckets_per_job``
-    buckets is one Spark job: its rows replace those buckets' folders, then the
-    manifest records them. With ``resume`` the buckets the manifest already
-    lists are skipped, and unfinished ones are redone, replacing any partial
-    files. Returns the buckets processed.
+    bucket of the input is processed. Each day is one Spark job: its rows
+    replace the folders of its buckets, then the manifest records them, so a
+    stopped run loses one day at most. Buckets that an earlier run finished
+    count as unfinished from the start of a rerun until they are written again.
+    With ``resume`` the buckets the manifest already lists are skipped, and
+    unfinished ones are redone, replacing any partial files. Returns the
+    buckets processed.
     """
     started = time.monotonic()
     kept_rows = filters.archive_original(archive, language)
@@ -241,18 +243,17 @@ def run_shrink_archive(
         present = bucket_io.bucket_summary(archive.where(bucket_io.bucket_condition(listed)), kept_rows)
         counts = {b: present.get(b, 0) for b in listed}
     todo = sorted(counts)
+    done = set(bucket_io.finished_buckets(spark, out))
     if resume:
-        done = set(bucket_io.finished_buckets(spark, out))
         todo = [b for b in todo if b not in done]
-    everything = buckets is None and not resume and not buckets_per_job
-    size = buckets_per_job or max(len(todo), 1)
-    for i in range(0, len(todo), size):
-        group = todo[i : i + size]
-        selected = archive if everything else archive.where(bucket_io.bucket_condition(group))
-        kept = shrink_archive(selected, language).select(*schemas.ARCHIVE_POST_COLUMNS)
-        bucket_io.write_bucket_data(kept, out, fmt)
+    elif rewritten := done.intersection(todo):
+        bucket_io.record_buckets(out, dict.fromkeys(rewritten), spark)
+    for day, group in groupby(todo, key=lambda b: b[0]):
+        group = list(group)
+        kept = shrink_archive(archive.where(bucket_io.bucket_condition(group)), language)
+        bucket_io.write_bucket_data(kept.select(*schemas.ARCHIVE_POST_COLUMNS), out, fmt)
         bucket_io.record_buckets(out, {b: counts[b] for b in group}, spark)
-        log.info("shrink_archive: finished %d of %d buckets", min(i + size, len(todo)), len(todo))
+        log.info("shrink_archive: finished day %s, %d buckets", day, len(group))
     elapsed = time.monotonic() - started
     log.info("shrink_archive: %d buckets in %.1f s", len(todo), elapsed)
     print(f"shrink_archive: {len(todo)} buckets in {elapsed:.1f} s")

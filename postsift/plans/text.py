@@ -7,13 +7,14 @@ normalisation that chains the four. ``normalize_training_corpus`` applies the
 full normalisation to every labelled candidate of both classes and keeps the
 raw text of a row whose normalisation fails, flagging it.
 
-White-space collapsing is a JVM regular expression. The Unicode steps run in
-Arrow-batched Python UDFs; inputs stored as one large file are first spread
-over the cluster's task slots so the Python work runs in parallel.
+White-space collapsing and mark removal are JVM regular expressions. The other
+Unicode steps run in Arrow-batched Python UDFs.
 """
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,25 +22,12 @@ from postsift.functions.columns import collapse_whitespace
 from postsift.functions.unicode import fold_case, normalize_text_struct, strip_combining, unicode_normalize
 from postsift.plans import training
 from postsift.sources import tables
+from postsift.sources.workspace import fresh_dir
 
+log = logging.getLogger("postsift")
 
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over the default parallelism when it has fewer partitions.
-
-    Used before Python UDFs: a scan of one large row group is a single task,
-    and the UDF would otherwise run on one core.
-    """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df
-
-
-def transform_texts(posts: DataFrame, fn, python: bool = False) -> DataFrame:
-    rows = posts.select("tweetid", "tweet_text")
-    if python:
-        rows = spread(rows)
-    return rows.select("tweetid", fn(F.col("tweet_text")).alias("text"))
+def transform_texts(posts: DataFrame, fn) -> DataFrame:
+    return posts.select("tweetid", fn(F.col("tweet_text")).alias("text"))
 
 
 def collapse_whitespace_texts(spark: SparkSession, root: str) -> DataFrame:
@@ -47,32 +35,57 @@ def collapse_whitespace_texts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def unicode_normalize_texts(spark: SparkSession, root: str, form: str = "NFKC") -> DataFrame:
-    return transform_texts(tables.flagged_posts(spark, root), lambda c: unicode_normalize(c, form), python=True)
+    return transform_texts(tables.flagged_posts(spark, root), lambda c: unicode_normalize(c, form))
 
 
 def strip_combining_texts(spark: SparkSession, root: str) -> DataFrame:
-    return transform_texts(tables.flagged_posts(spark, root), strip_combining, python=True)
+    return transform_texts(tables.flagged_posts(spark, root), strip_combining)
 
 
 def fold_case_texts(spark: SparkSession, root: str, turkish: bool = True) -> DataFrame:
-    return transform_texts(tables.flagged_posts(spark, root), lambda c: fold_case(c, turkish), python=True)
+    return transform_texts(tables.flagged_posts(spark, root), lambda c: fold_case(c, turkish))
 
 
 def normalize_texts(spark: SparkSession, root: str) -> DataFrame:
-    return transform_texts(tables.flagged_posts(spark, root), lambda c: normalize_text_struct(c)["text"], python=True)
+    return transform_texts(tables.flagged_posts(spark, root), lambda c: normalize_text_struct(c)["text"])
 
 
 def normalize_candidates(candidates: DataFrame) -> DataFrame:
     """``label, tweet, normalized, failed`` for labelled candidates (``tweet``, ``label``)."""
     norm = normalize_text_struct("tweet")
-    return spread(candidates).select("label", "tweet", norm.alias("n")).select(
+    return candidates.select("label", "tweet", norm.alias("n")).select(
         "label", "tweet", F.col("n.text").alias("normalized"), F.col("n.failed").alias("failed")
     )
 
 
-def normalize_training_corpus(spark: SparkSession, root: str) -> DataFrame:
-    """Every candidate text of both classes with its normalised form, before balancing."""
-    return normalize_candidates(training.candidates(spark, root)).select("label", "tweet", "normalized")
+def normalize_training_corpus(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Every candidate text of both classes with its normalised form, before balancing.
+
+    The table under ``out`` also flags the rows that failed; their number is logged.
+    """
+    out = out or fresh_dir(spark, "normalize_training_corpus")
+    normalize_candidates(training.candidates(spark, root)).write.mode("errorifexists").parquet(out)
+    rows = spark.read.parquet(out)
+    log.info("normalize_training_corpus: %d rows failed and keep their raw text", rows.where("failed").count())
+    return rows.select("label", "tweet", "normalized")
+
+
+def distinctive_words(spark: SparkSession, root: str) -> DataFrame:
+    """Words that set the flagged corpus apart from the verified one, by their odds ratio.
+
+    A word counts once per text. Half a text is added to each count, so the
+    ratio stays finite for words that only one class uses.
+    """
+    texts = normalize_candidates(training.candidates(spark, root)).select("label", "normalized")
+    sizes = training.candidates(spark, root).agg(F.count_if(F.col("label") == 1).alias("A"), F.count_if(F.col("label") == 0).alias("B"))
+    words = texts.select("label", F.explode(F.array_distinct(F.split("normalized", " "))).alias("word")).where(F.col("word") != "")
+    counts = words.groupBy("word").agg(
+        F.count_if(F.col("label") == 1).alias("flagged_texts"), F.count_if(F.col("label") == 0).alias("verified_texts")
+    )
+    odds = lambda with_word, texts: (with_word + 0.5) / (texts - with_word + 0.5)
+    ratio = odds(F.col("flagged_texts"), F.col("A")) / odds(F.col("verified_texts"), F.col("B"))
+    # ``sizes`` is a single row.
+    return counts.join(F.broadcast(sizes)).select("word", "flagged_texts", "verified_texts", ratio.alias("odds_ratio"))
 
 
 # --------------------------------------------------------------------------

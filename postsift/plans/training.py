@@ -36,7 +36,13 @@ from postsift.operators import metrics, model as lr, sampling
 from postsift.operators.features import HASHED_TOKENS, TextEmbedder, embed_arrays
 from postsift.operators.filters import archive_original
 from postsift.operators.projections import with_label
-from postsift.plans.corpus import extract_flagged, extract_verified
+from postsift.plans.corpus import (
+    extract_flagged,
+    extract_flagged_by_month,
+    extract_verified,
+    run_extract_flagged,
+    run_extract_verified,
+)
 from postsift.sources import tables
 from postsift.sources.workspace import fresh_dir
 
@@ -181,7 +187,7 @@ def tune_classifier(spark: SparkSession, root: str, seed: int = SEED) -> DataFra
     """Validation area under ROC of each of the 18 grid points."""
     train = split_corpus(spark, root, seed=seed).where(F.col("side") == "train")
     features = _with_fold(encoded(train), seed).persist(StorageLevel.MEMORY_AND_DISK)
-    rows = lr.tune(features, seed=seed, rows=features.count())
+    rows = lr.tune(features, seed=seed)
     features.unpersist()
     best = next(r for r in rows if r["chosen"])
     log.info("best: reg_param %s, max_iter %s, threshold %s", best["reg_param"], best["max_iter"], best["threshold"])
@@ -189,17 +195,36 @@ def tune_classifier(spark: SparkSession, root: str, seed: int = SEED) -> DataFra
 
 
 def train(spark: SparkSession, root: str, out: str, seed: int = SEED, spec: dict = HASHED_TOKENS) -> dict:
+    """Train on the balanced corpus of the tables in ``root``; see :func:`train_on`."""
+    return train_on(split_corpus(spark, root, seed=seed), out, seed, spec)
+
+
+def train_from_corpora(
+    spark: SparkSession, flagged: str, verified: str, out: str, limit: int = 0, seed: int = SEED, spec: dict = HASHED_TOKENS
+) -> dict:
+    """Train from two corpora that the extract jobs saved as CSV; see :func:`train_on`.
+
+    ``limit`` caps the rows of each class, 0 keeps all. The report also holds
+    ``flagged_rows`` and ``verified_rows``, the class sizes before balancing.
+    """
+    examples = load_examples(spark, flagged, 1, limit, seed).unionByName(load_examples(spark, verified, 0, limit, seed))
+    chosen, sizes, _ = sampling.balance_classes(examples, seed=seed)
+    corpus = chosen.select("tweet", F.col("label").cast("int").alias("label"), "copy")
+    report = train_on(sampling.train_test_split(corpus, seed=seed), out, seed, spec)
+    return report | {"flagged_rows": sizes[1], "verified_rows": sizes[0]}
+
+
+def train_on(split: DataFrame, out: str, seed: int = SEED, spec: dict = HASHED_TOKENS) -> dict:
     """Train, tune, evaluate and save; returns the report as a dict.
 
-    Writes the tuned model (with its encoder) to ``out/model`` and the test
-    ROC to ``out/roc``. Texts are embedded once and cached for all fits.
+    ``split`` holds ``tweet, label, copy`` and the ``side`` of each row. Writes
+    the tuned model (with its encoder) to ``out/model`` and the test ROC points
+    to ``out/roc/points``. Texts are embedded once and cached for all fits.
     """
-    split = split_corpus(spark, root, seed=seed)
     features = _with_fold(encoded(split, spec), seed).persist(StorageLevel.MEMORY_AND_DISK)
-    total = features.count()
     train_rows = features.where(F.col("side") == "train")
     test_rows = features.where(F.col("side") == "test")
-    rows = lr.tune(train_rows, seed=seed, rows=total)
+    rows = lr.tune(train_rows, seed=seed)
     best = next(r for r in rows if r["chosen"])
     classifier = lr.fit(train_rows, best["reg_param"], best["max_iter"], best["threshold"])
     embedder = TextEmbedder(inputCol="tweet", outputCol="features", encoder=json.dumps(spec))
@@ -213,9 +238,9 @@ def train(spark: SparkSession, root: str, out: str, seed: int = SEED, spec: dict
     test_f1 = metrics.weighted_f1(test_scored, [threshold]).first()
     test_n = test_f1["tp"] + test_f1["fp"] + test_f1["fn"] + test_f1["tn"]
     test_acc = {"rows": test_n, "accuracy": (test_f1["tp"] + test_f1["tn"]) / test_n if test_n else None}
-    cum = metrics.cumulative_counts(test_scored, bins=metrics.ranges_for(total)).persist(StorageLevel.MEMORY_AND_DISK)
+    cum = metrics.cumulative_counts(test_scored).persist(StorageLevel.MEMORY_AND_DISK)
     auc = metrics.area_from(cum).first()["area"]
-    write_roc(metrics.points_from(cum), f"{out}/roc")
+    metrics.points_from(cum, cum).write.mode("errorifexists").parquet(f"{out}/roc/points")
     cum.unpersist()
     test_scored.unpersist()
     features.unpersist()
@@ -245,6 +270,38 @@ def train_classifier(spark: SparkSession, root: str, out: str | None = None) ->
     )
 
 
+def train_from_saved_corpora(spark: SparkSession, root: str, out: str | None = None, limit: int = 0) -> DataFrame:
+    """Save both class corpora of ``root`` as CSV, train from those files alone and report."""
+    out = out or fresh_dir(spark, "train_from_saved_corpora")
+    run_extract_flagged(spark, root, f"{out}/flagged")
+    run_extract_verified(spark, root, f"{out}/verified")
+    report = train_from_corpora(spark, f"{out}/flagged", f"{out}/verified", out, limit)
+    columns = ["flagged_rows", "verified_rows", "train_rows", "test_rows", "reg_param", "test_accuracy", "test_auc"]
+    return spark.createDataFrame(
+        [tuple(report[c] for c in columns)],
+        "flagged_rows bigint, verified_rows bigint, train_rows bigint, test_rows bigint, "
+        "reg_param double, test_accuracy double, test_auc double",
+    )
+
+
+def recall_by_month(spark: SparkSession, root: str, model_path: str | None = None, language: str = "tr") -> DataFrame:
+    """Per month, the share of flagged original posts that the model still recognises.
+
+    The model learns from one month; falling recall in others shows that the
+    network changed how it writes. A post counts as recognised above 0.5.
+    """
+    model = lr.load_model(model_path or trained_model_path(spark, root))
+    posts = extract_flagged_by_month(tables.flagged_posts(spark, root), language).where(F.col("tweet_text").isNotNull())
+    scored = lr.score_texts(model, posts.select("period", "tweet_text"), "tweet_text")
+    recognised = F.count_if(F.col("probability") > 0.5)
+    return scored.groupBy("period").agg(
+        F.count(F.lit(1)).alias("posts"),
+        recognised.alias("recognised"),
+        (recognised / F.count(F.lit(1))).alias("recall"),
+        F.avg("probability").alias("mean_probability"),
+    )
+
+
 TRAIN_REPORT_COLUMNS = [
     "reg_param", "max_iter", "threshold", "train_rows", "test_rows",
     "train_accuracy", "test_accuracy", "test_weighted_f1", "test_auc",

@@ -110,9 +110,10 @@ def read_manifest(spark: SparkSession, path: str) -> DataFrame | None:
         log = spark.read.schema(MANIFEST_SCHEMA).parquet(manifest_path(path))
     except AnalysisException:
         return None
-    return log.groupBy(*BUCKET_COLUMNS).agg(
+    latest = log.groupBy(*BUCKET_COLUMNS).agg(
         F.max_by("rows", "finished_at").alias("rows"), F.max("finished_at").alias("finished_at")
     )
+    return latest.where(F.col("rows").isNotNull())
 
 
 def finished_buckets(spark: SparkSession, path: str) -> list[tuple[str, str]]:
@@ -126,7 +127,8 @@ def record_buckets(path: str, counts: DataFrame | dict, spark: SparkSession | No
     """Append manifest entries for newly finished buckets.
 
     ``counts`` is a DataFrame of ``day, hour, rows`` or a ``{(day, hour): rows}``
-    dict (then ``spark`` is needed to write it).
+    dict (then ``spark`` is needed to write it). Null ``rows`` mark a bucket as
+    unfinished again, as a job does before it rewrites the bucket.
     """
     finished = datetime.now(timezone.utc).replace(tzinfo=None)
     if isinstance(counts, dict):

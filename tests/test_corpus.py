@@ -3,6 +3,7 @@
 import json
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from postsift import schemas
@@ -149,6 +150,27 @@ def test_resume_skips_finished_and_redoes_partial(spark, tmp_path):
     assert sorted(r.text for r in corpus.read_shrunk(spark, out).collect()) == ["a", "b", "c"]
 
 
+def test_stopped_runs_resume_to_the_full_result(spark, tmp_path, monkeypatch):
+    archive = archive_lines(tmp_path, spark, {("02", "00"): [post(1, "a")], ("03", "00"): [post(2, "b")], ("04", "00"): [post(3, "c")]})
+    out, write, written = str(tmp_path / "out"), bucket_io.write_bucket_data, []
+
+    def stop_after_one(*args):
+        if written:
+            raise RuntimeError("stopped")
+        written.append(write(*args))
+
+    # The first round stops a first run, the second one a rerun over its finished output.
+    for _ in range(2):
+        written.clear()
+        monkeypatch.setattr(bucket_io, "write_bucket_data", stop_after_one)
+        with pytest.raises(RuntimeError):
+            corpus.run_shrink_archive(spark, archive, out)
+        assert [r.text for r in corpus.read_shrunk(spark, out).collect()] == ["a"]
+        monkeypatch.setattr(bucket_io, "write_bucket_data", write)
+        assert corpus.run_shrink_archive(spark, archive, out, resume=True) == [("03", "00"), ("04", "00")]
+        assert sorted(r.text for r in corpus.read_shrunk(spark, out).collect()) == ["a", "b", "c"]
+
+
 def test_bucket_strings_survive(spark, sf_dir):
     rows = spark_rows(corpus.run_reprocess_archive_buckets(spark, sf_dir, days=["02"], hours=["05"]).select("day", "hour").distinct())
     assert rows in ([], [("02", "05")])

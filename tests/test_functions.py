@@ -108,9 +108,9 @@ def test_normalize_failure_keeps_raw_text(spark):
 
         return fn
 
-    df = spark.createDataFrame([("fine",), ("boom",)], "t string")
+    df = spark.createDataFrame([("Fine  text",), (" boom  Boom\n",), (None,)], "t string")
     out = df.select(U.normalize_text_struct("t", sentence_factory=broken).alias("n")).collect()
-    assert [(r.n.text, r.n.failed) for r in out] == [("fine", False), ("boom", True)]
+    assert [(r.n.text, r.n.failed) for r in out] == [("fine text", False), (" boom  Boom\n", True), (None, False)]
 
 
 def java_month(s):

@@ -93,8 +93,22 @@ def test_train_and_score_queries(spark, sf_dir, tmp_path):
         assert 0.0 <= report[k] <= 1.0
     scores = training.score_texts(spark, sf_dir, model_path=str(tmp_path / "model")).collect()
     assert all(r.probability is None or 0.0 <= r.probability <= 1.0 for r in scores)
-    line = spark.read.text(str(tmp_path / "roc" / "line")).first().value
-    assert line.startswith("(0.0,0.0)") and line.endswith("(1.0,1.0)")
+    points = sorted((r.point, r.fpr, r.tpr) for r in spark.read.parquet(str(tmp_path / "roc" / "points")).collect())
+    assert points[0] == (0, 0.0, 0.0) and points[-1][1:] == (1.0, 1.0)
+    months = training.recall_by_month(spark, sf_dir, model_path=str(tmp_path / "model")).collect()
+    assert all(r.recall == r.recognised / r.posts and 0 <= r.mean_probability <= 1 for r in months)
+    assert {r.period: r.recall for r in months}["2020-01"] >= 0.6
+
+
+def test_train_from_saved_corpora(spark, sf_dir, tmp_path):
+    got = training.train_from_saved_corpora(spark, sf_dir, str(tmp_path / "all")).first()
+    sizes = {r.label: r.examples for r in training.class_counts(spark, sf_dir).collect()}
+    assert (got.flagged_rows, got.verified_rows) == (sizes[1], sizes[0])
+    assert got.train_rows + got.test_rows == 2 * min(sizes.values())
+    assert training.score_texts(spark, sf_dir, model_path=str(tmp_path / "all" / "model")).count() > 0
+    corpora = [str(tmp_path / "all" / name) for name in ("flagged", "verified")]
+    capped = training.train_from_corpora(spark, *corpora, str(tmp_path / "capped"), limit=50)
+    assert (capped["flagged_rows"], capped["verified_rows"], capped["train_rows"] + capped["test_rows"]) == (50, 50, 100)
 
 
 def test_load_examples_caps_each_class(spark, tmp_path):

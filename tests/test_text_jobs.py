@@ -1,6 +1,7 @@
 """Text normalisation jobs over the flagged posts, against Python's own functions."""
 
 import unicodedata
+from collections import Counter
 
 from postsift.plans import text
 from tests.helpers import assert_same
@@ -35,3 +36,11 @@ def test_text_jobs_match_python(spark, sf_dir, con):
 def test_normalized_training_corpus(spark, sf_dir):
     rows = text.normalize_training_corpus(spark, sf_dir).collect()
     assert rows and all(r.normalized == python_normalize(r.tweet) for r in rows)
+    seen = {0: Counter(), 1: Counter()}
+    for r in rows:
+        seen[r.label].update(set(r.normalized.split(" ")) - {""})
+    size = Counter(r.label for r in rows)
+    odds = lambda label, word: (seen[label][word] + 0.5) / (size[label] - seen[label][word] + 0.5)
+    words = text.distinctive_words(spark, sf_dir).collect()
+    assert {r.word: (r.flagged_texts, r.verified_texts) for r in words} == {w: (seen[1][w], seen[0][w]) for w in seen[0] | seen[1]}
+    assert all(abs(r.odds_ratio / (odds(1, r.word) / odds(0, r.word)) - 1) < 1e-9 for r in words)
