@@ -1,7 +1,7 @@
 """Text encoders and the ML ``Transformer`` that applies them.
 
 An encoder is described by a small JSON spec that is saved with the model, so
-scoring always embeds text the way training did. Two kinds exist:
+scoring always embeds text the way training did. One kind exists:
 
 * ``hashed-tokens``: a bag of white-space-separated tokens hashed into
   ``width`` slots (slot = first 8 hex digits of the token's MD5, as an
@@ -9,11 +9,6 @@ scoring always embeds text the way training did. Two kinds exist:
   It is the stand-in encoder for tests and for machines without a pretrained
   language model. With ``"uncased": true`` texts are lower-cased first, with
   Turkish ``I``/``İ`` mapped to ``ı``/``i``.
-* ``onnx``: a pretrained transformer exported to ONNX plus its ``tokenizers``
-  JSON, run per Arrow batch in a pandas UDF; the session and tokenizer are
-  loaded once per Python worker and reused across batches. The first token's
-  last hidden state is the text's vector (the ``[CLS]`` convention), and texts
-  are truncated to ``max_length`` tokens.
 
 A null text is embedded as an empty text, so callers decide what a null means.
 """
@@ -21,19 +16,15 @@ A null text is embedded as an empty text, so callers decide what a null means.
 from __future__ import annotations
 
 import json
-from functools import lru_cache
 
-import numpy as np
-import pandas as pd
 from pyspark import keyword_only
 from pyspark.ml import Transformer
 from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.param.shared import HasInputCol, HasOutputCol, Param, Params, TypeConverters
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from postsift.functions.columns import WHITE_SPACE_CLASS
 
@@ -64,49 +55,11 @@ def hashed_token_counts(df: DataFrame, text: str, out: str, width: int = 256, lo
     return vectorizer.transform(df.withColumn("__slots", slots)).drop("__slots")
 
 
-@lru_cache(maxsize=4)
-def _onnx_runtime(model_path: str, tokenizer_path: str, max_length: int):
-    import onnxruntime
-    from tokenizers import Tokenizer
-
-    tokenizer = Tokenizer.from_file(tokenizer_path)
-    tokenizer.enable_truncation(max_length=max_length)
-    tokenizer.enable_padding()
-    session = onnxruntime.InferenceSession(model_path, providers=["CPUExecutionProvider"])
-    return tokenizer, session
-
-
-def _onnx_embedder(spec: dict):
-    model_path, tokenizer_path = spec["model"], spec["tokenizer"]
-    max_length, batch = int(spec.get("max_length", 128)), int(spec.get("batch_size", 32))
-
-    @F.pandas_udf(T.ArrayType(T.FloatType()))
-    def embed(texts: pd.Series) -> pd.Series:
-        tokenizer, session = _onnx_runtime(model_path, tokenizer_path, max_length)
-        names = {i.name for i in session.get_inputs()}
-        out = []
-        values = texts.fillna("").tolist()
-        for start in range(0, len(values), batch):
-            enc = tokenizer.encode_batch(values[start : start + batch])
-            feed = {"input_ids": np.array([e.ids for e in enc], dtype=np.int64)}
-            if "attention_mask" in names:
-                feed["attention_mask"] = np.array([e.attention_mask for e in enc], dtype=np.int64)
-            if "token_type_ids" in names:
-                feed["token_type_ids"] = np.array([e.type_ids for e in enc], dtype=np.int64)
-            hidden = session.run(None, feed)[0]
-            out.extend(list(hidden[:, 0, :].astype(np.float32)))
-        return pd.Series(out)
-
-    return embed
-
-
 def embed_vectors(df: DataFrame, text: str, out: str, spec: dict) -> DataFrame:
     """Adds ``out``: the ML vector of ``text`` under an encoder spec."""
     kind = spec.get("kind")
     if kind == "hashed-tokens":
         return hashed_token_counts(df, text, out, int(spec.get("width", 256)), bool(spec.get("uncased", False)))
-    if kind == "onnx":
-        return df.withColumn(out, array_to_vector(_onnx_embedder(spec)(F.col(text))))
     raise ValueError(f"unknown encoder kind {kind!r}")
 
 

@@ -9,6 +9,8 @@ give a deduplicated view.
   an earlier identical line of the same hour, and posts whose id was already
   collected in an earlier hour.
 * ``dedupe_archive_posts``: one row per post id, the copy collected first.
+* ``apply_delete_notices``: the archive without posts whose deletion the
+  service announced, and without reposts that carry their text.
 
 Both are aggregations keyed by content hash or post id; partial aggregation
 folds a hot key (a post repeated very often) before any shuffle, and nothing
@@ -17,11 +19,16 @@ is joined back to the full archive.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from postsift import schemas
 from postsift.sources import tables
+from postsift.sources.workspace import fresh_dir
+
+log = logging.getLogger("postsift")
 
 # The fields that make two archive lines identical: the whole line as
 # received, which excludes only the collector's own receive time.
@@ -73,6 +80,32 @@ def dedupe_posts(archive: DataFrame) -> DataFrame:
     return first.select(*[F.col(f"_first.{c}").alias(c) for c in schemas.ARCHIVE_POST_COLUMNS])
 
 
+def without_deleted(archive: DataFrame) -> DataFrame:
+    """Posts of the archive whose id, and whose reposted id, no delete notice names.
+
+    A notice counts wherever it was collected, before or after the post.
+    """
+    deleted = archive.select(F.col("delete.status.id").alias("_deleted")).where(F.col("_deleted").isNotNull()).distinct()
+    # An original post is looked up by its own id again, so that no null key gathers in one task.
+    reposted = F.coalesce(F.col("retweeted_status.id"), F.col("id"))
+    return (
+        archive.where(F.col("id").isNotNull())
+        .join(deleted, F.col("id") == F.col("_deleted"), "left_anti")
+        .join(deleted, reposted == F.col("_deleted"), "left_anti")
+        .select(*schemas.ARCHIVE_POST_COLUMNS)
+    )
+
+
+def apply_delete_notices(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write the archive's posts without deleted ones as Parquet and return them as read back."""
+    out = out or fresh_dir(spark, "apply_delete_notices")
+    archive = tables.archive_posts(spark, root)
+    without_deleted(archive).write.mode("errorifexists").parquet(out)
+    back = spark.read.parquet(out)
+    log.info("apply_delete_notices: read %s rows, kept %s", archive.count(), back.count())
+    return back
+
+
 def archive_repeat_report_table(spark: SparkSession, root: str) -> DataFrame:
     return archive_repeat_report(tables.archive_posts(spark, root))
 
@@ -101,3 +134,14 @@ SELECT rep.day, rep.hour, rep.lines, coalesce(res.posts, 0) AS posts, rep.repeat
        coalesce(res.resent_posts, 0) AS resent_posts
 FROM rep LEFT JOIN res USING (day, hour)
 """
+
+UNDELETED_POSTS_SQL = """
+WITH deleted AS (SELECT DISTINCT "delete".status.id AS id FROM archive_posts WHERE "delete".status.id IS NOT NULL)
+SELECT id, id_str, created_at, timestamp_ms, text, truncated, lang, source,
+       in_reply_to_status_id, in_reply_to_user_id, quoted_status_id,
+       "user", extended_tweet, retweeted_status, entities, day, hour,
+       collected_at AT TIME ZONE 'UTC' AS collected_at
+FROM archive_posts
+WHERE id IS NOT NULL AND id NOT IN (FROM deleted)
+  AND (retweeted_status.id IS NULL OR retweeted_status.id NOT IN (FROM deleted))
+"""
