@@ -2,9 +2,9 @@
 
 Each ordering projects the vectors onto a few random directions, shifts them
 and sorts them along a Hilbert curve, which keeps most near vectors near in
-order. An ordering is cut into ranges of about ``window`` rows. A query is
-compared with its own range and the two beside it; the candidates of all
-orderings are merged and ranked by their exact inner product.
+order. An ordering is cut into ranges. A query is compared with its own range
+and with those beside it, as far as a fixed share of the table reaches; the
+candidates of all orderings are merged and ranked by their exact inner product.
 """
 
 from __future__ import annotations
@@ -22,6 +22,10 @@ from postsift.llm.vectors import matrix, usable_vectors
 
 #: Directions of an ordering, bits of each, and bits that part vectors in the same place.
 DIRECTIONS, BITS, TIES = 6, 9, 8
+#: Share of the table that a query meets on either side in each ordering. Twelve orderings of vectors without clusters need 0.035 to 0.039 for a recall of 0.93, whatever their number.
+REACH = 0.04
+#: Queries whose scores are held at once.
+QUERIES_AT_ONCE = 32
 
 
 def hilbert_keys(cells: np.ndarray, bits: int) -> np.ndarray:
@@ -74,17 +78,22 @@ def nearest(
     Queries are the rows for which the SQL condition ``is_query`` on ``id``
     holds. Ties go to the smaller id. Rows that cannot be compared take no part,
     as in ``usable_vectors``; rows that repeat an id count as one. A table of
-    at most ``window`` rows is searched in full. Recall falls when the table
-    grows at the same window and has no clusters; both settings raise it.
+    at most ``window`` rows is searched in full. In larger tables a range has
+    ``window`` rows or more, and a query meets the same share of the rows
+    however many there are, so recall does not fall as the table grows, and
+    time grows with the number of queries times that of rows.
     """
     keyed = _with_keys(usable_vectors(table, id_col, vector_col), orderings, seed).checkpoint()
-    ranges = max(1, ceil(keyed.count() / window))
+    rows = keyed.count()
+    # Longer ranges mean fewer copies of each query; 16 windows still fit into a task's memory.
+    ranges = max(1, ceil(rows / min(max(window, rows * REACH / 2), 16 * window)))
+    reach = ceil(REACH * ranges)
     placed = keyed.select("id", "vector", F.posexplode("keys").alias("ordering", "key"))
     shares = [i / ranges for i in range(1, ranges)]
     limits = F.percentile_approx("key", shares, 20 * ranges) if shares else F.array().cast("array<bigint>")
     bounds = placed.groupBy("ordering").agg(limits.alias("limits"))
     ranged = placed.join(broadcast_if_small(bounds), "ordering").withColumn("range", F.size(F.filter("limits", lambda x: x < F.col("key"))))
-    beside = ranged.where(is_query).withColumn("range", F.explode(F.array(F.col("range") - 1, F.col("range"), F.col("range") + 1)))
+    beside = ranged.where(is_query).withColumn("range", F.explode(F.sequence(F.greatest(F.col("range") - reach, F.lit(0)), F.least(F.col("range") + reach, F.lit(ranges - 1)))))
     met = ranged.withColumn("asks", F.lit(False)).unionByName(beside.withColumn("asks", F.lit(True))).select("ordering", "range", "asks", "id", "vector")
 
     def rank(group: pa.Table) -> pa.Table:
@@ -92,12 +101,17 @@ def nearest(
         ids, rows = group["id"].to_numpy(), matrix(group["vector"])
         names, others = ids[~asks], rows[~asks]
         found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
-        for name, query in zip(ids[asks], rows[asks]):
-            scores = np.where(names == name, -np.inf, others @ query)
-            best = np.flatnonzero(scores >= np.partition(scores, -k)[-k]) if len(scores) > k else np.arange(len(scores))
-            best = best[np.lexsort((names[best], -scores[best]))][: k + 1]
-            best = best[scores[best] > -np.inf]
-            found.append((np.full(len(best), name), names[best], np.einsum("ij,j->i", others[best], query)))
+        asking, queries = ids[asks], rows[asks]
+        for at in range(0, len(asking) if len(names) else 0, QUERIES_AT_ONCE):
+            some = queries[at : at + QUERIES_AT_ONCE]
+            for name, query, scores in zip(asking[at:], some, some @ others.T):
+                scores[names == name] = -np.inf
+                # Equal vectors may differ in the last digits here, so near ties are scored again one by one.
+                least = np.partition(scores, -k)[-k] if len(scores) > k else -np.inf
+                best = np.flatnonzero(scores >= least - 1e-9 * abs(least) if least > -np.inf else scores > -np.inf)
+                exact = np.einsum("ij,j->i", others[best], query)
+                first = np.lexsort((names[best], -exact))[: k + 1]
+                found.append((np.full(len(first), name), names[best][first], exact[first]))
         return pa.table([np.concatenate(c) for c in zip(*found)], names=["query_id", "id", "score"])
 
     met = met.groupBy("ordering", "range").applyInArrow(rank, "query_id bigint, id bigint, score double")

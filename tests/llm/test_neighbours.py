@@ -1,6 +1,7 @@
 import os
 
 import numpy as np
+import pyarrow as pa
 
 from postsift.llm import neighbours
 
@@ -37,3 +38,15 @@ def test_recall(spark):
         scores = np.where(ids == ids[q], -np.inf, rows @ rows[q])
         hits += len(found[ids[q]] & set(ids[np.argsort(-scores)[:20]]))
     assert hits >= 0.9 * 20 * len(found)
+
+
+def test_recall_where_a_range_is_a_small_part_of_the_table(spark):
+    rows = np.random.default_rng(5).normal(size=(20_000, 64)).round(3)
+    rows /= np.linalg.norm(rows, axis=1, keepdims=True)
+    table = spark.createDataFrame(pa.table({"vec_id": np.arange(len(rows)), "embedding": list(rows)}))
+    found = {}
+    for r in neighbours.nearest(table, "id % 500 = 0", window=100).collect():
+        found.setdefault(r.query_id, set()).add(r.vec_id)
+    assert len(found) == 40
+    hits = sum(len(ids & set(np.argsort(-(rows @ rows[q]))[1:21])) for q, ids in found.items())
+    assert hits >= 0.9 * 20 * len(found)
