@@ -1,12 +1,12 @@
 """Personal data in texts, and the terms that give it away.
 
 E-mail addresses, IP addresses, payment card and telephone numbers are found
-by their form. Each distinct value is a protected entity. Words that stand near
-an entity are judged by how strongly they reveal it: the share of the
-documents with the word in which the entity is mentioned beside it. A word that
-appears near one entity in several different contexts, and hardly anywhere
-else in the corpus, identifies the entity even after its value is removed, so
-it is a finding of its own.
+by their form. Each distinct value is a protected entity. Words that share a
+text with an entity are judged by how strongly they reveal it: the share of the
+texts with the word that also hold the entity. A word that appears with one
+entity in several different texts, and hardly anywhere else in the corpus,
+identifies the entity even after its value is removed, so it is a finding of
+its own.
 
 Everything is built from Spark's own functions.
 """
@@ -25,10 +25,8 @@ IP = r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
 CARD = r"[0-9](?:[\x20-]?[0-9])++"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 KINDS = ("email", "ip", "card", "phone")
-#: Characters on either side of a value that count as its context.
-CONTEXT = 60
-#: Different contexts in which a word must stand near an entity, and the least share of the word's documents they make up.
-LEAST_CONTEXTS, DISCLOSURE = 3, 0.5
+#: Different texts that a word must share with an entity, and the least share of the word's texts they make up.
+LEAST_TEXTS, DISCLOSURE = 3, 0.5
 WORD_GAP = r"[^\p{L}]+"
 
 
@@ -95,29 +93,38 @@ def base_spans(text: Column) -> Column:
 def revealing_terms(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """The words that reveal an entity, with the documents they are in: ``text_key, term``.
 
-    ``text_key`` is the XXH64 of the text. Copies of a text, or of the words
-    around a value, count once.
+    ``text_key`` is the XXH64 of the text. Copies of a text count once. Letters
+    inside an address are no words.
     """
     text = F.col("text")
-    texts = docs.select(F.col(text_col).alias("text")).where(text.isNotNull())
-    before = F.substring(text, F.greatest(F.col("s.start") - CONTEXT + 1, F.lit(1)), F.least(F.col("s.start"), F.lit(CONTEXT)))
-    around = F.concat(F.regexp_replace(before, r"^\S*", ""), F.lit(" "), F.regexp_replace(F.substring(text, F.col("s.end") + 1, F.lit(CONTEXT)), r"\S*$", ""))
+    keyed = docs.select(F.col(text_col).alias("text")).where(text.isNotNull()).select(F.xxhash64("text").alias("text_key"), "text")
+    plain = F.when(text.contains("@"), F.regexp_replace(text, EMAIL, " ")).otherwise(text)
+    words = lambda rows, *others: rows.select("text_key", *others, F.explode(F.array_distinct(F.split(F.lower(plain), WORD_GAP))).alias("term")).where(F.length("term") >= 3)
     mentions = (
-        texts.withColumn("spans", base_spans(text))
+        keyed.withColumn("spans", base_spans(text))
         .where(F.size("spans") > 0)
-        .select("text", F.explode("spans").alias("s"))
-        .select(F.concat_ws(":", "s.kind", "s.value").alias("entity"), F.lower(around).alias("context"))
+        .select("text_key", F.explode("spans").alias("s"))
+        .select("text_key", F.xxhash64("s.kind", "s.value").alias("entity"))
         .distinct()
+        .checkpoint()
     )
-    near = mentions.select("entity", F.explode(F.array_distinct(F.split("context", WORD_GAP))).alias("term")).where(F.length("term") >= 3)
-    linked = near.groupBy("entity", "term").agg(F.count("*").alias("contexts")).where(F.col("contexts") >= LEAST_CONTEXTS)
-    candidates = linked.groupBy("term").agg(F.max("contexts").alias("contexts")).checkpoint()
-    keyed = texts.select(F.xxhash64("text").alias("text_key"), "text")
-    words = lambda rows: rows.select("text_key", F.explode(F.array_distinct(F.split(F.lower("text"), WORD_GAP))).alias("term"))
-    # Words are counted before they meet the candidates, most of which are common words in a great many texts.
-    frequency = words(keyed.groupBy("text_key").agg(F.first("text").alias("text"))).groupBy("term").agg(F.count("*").alias("texts"))
-    revealing = frequency.join(broadcast_if_small(candidates), "term").where(F.col("contexts") >= DISCLOSURE * F.col("texts"))
-    return words(keyed).join(broadcast_if_small(revealing.select("term").checkpoint()), "term").select("text_key", "term").distinct()
+    # Only entities in enough texts can be revealed, and only words that are mostly in texts with such entities can reveal one.
+    repeated = mentions.groupBy("entity").agg(F.count("*").alias("n")).where(F.col("n") >= LEAST_TEXTS).select("entity").checkpoint()
+    entities = mentions.join(broadcast_if_small(repeated), "entity").groupBy("text_key").agg(F.collect_list("entity").alias("entities")).checkpoint()
+    entities = broadcast_if_small(entities)
+    once = lambda rows: rows.groupBy("text_key").agg(F.first("text").alias("text"))
+    marked = once(keyed).join(entities.select("text_key", F.lit(1).alias("mentions")), "text_key", "left")
+    frequency = words(marked, "mentions").groupBy("term").agg(F.count("*").alias("texts"), F.count("mentions").alias("shared"))
+    candidates = frequency.where((F.col("shared") >= LEAST_TEXTS) & (F.col("shared") >= DISCLOSURE * F.col("texts"))).select("term", "texts").checkpoint()
+    pairs = (
+        words(once(keyed.join(entities.select("text_key"), "text_key", "left_semi")))
+        .join(broadcast_if_small(candidates), "term")
+        .join(entities, "text_key")
+        .select("term", "texts", F.explode("entities").alias("entity"))
+    )
+    together = pairs.groupBy("entity", "term", "texts").agg(F.count("*").alias("shared"))
+    revealing = together.where((F.col("shared") >= LEAST_TEXTS) & (F.col("shared") >= DISCLOSURE * F.col("texts"))).select("term").distinct().checkpoint()
+    return words(keyed).join(broadcast_if_small(revealing), "term").select("text_key", "term").distinct()
 
 
 def find(docs: DataFrame, text_col: str = "text") -> DataFrame:
@@ -140,11 +147,11 @@ def find(docs: DataFrame, text_col: str = "text") -> DataFrame:
 def sanitise(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """``docs`` with every finding replaced by its kind in angle brackets, such as ``<email>``.
 
-    Of findings that overlap, the first one is replaced together with what the
-    others add to it. Columns and rows stay as they are.
+    Of findings that overlap, the first one, or the longest that starts there,
+    is replaced together with what the others add to it. Columns and rows stay as they are.
     """
     text = F.col(text_col)
-    ordered = F.array_sort(F.transform("_spans", lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
+    ordered = F.array_sort(F.transform("_spans", lambda s: F.struct(s["start"].alias("start"), (-s["end"]).alias("back"), s["end"].alias("end"), s["kind"].alias("kind"))))
     rebuilt = F.aggregate(
         ordered,
         F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts")),

@@ -53,6 +53,20 @@ def test_terms_that_reveal_and_redaction(spark):
     assert (1, "a noteb by <term> at <email> for the week") in got and (10, rows[4][1]) in got
 
 
+def test_terms_far_from_an_address_in_footers_and_at_the_edge(spark):
+    # The people and addresses are made up for the test.
+    footer = "Kind regards from the office of Quibbleton, who reads all of his letters himself, at qb@mail.example.com or by post, every day of the week, all year round"
+    topics = ["rain", "snow", "wind", "hail"]
+    texts = [f"The {w} was heavy. {footer}" for w in topics]
+    texts += [f"Vandersnoot saw the {w}. {'It was a long day and all was well. ' * 5}Write to vs@mail.example.com" for w in topics]
+    texts += ["Zorblatt zb@mail.example.com", "Zorblatt zb@mail.example.com again", "zb@mail.example.com Zorblatt"]
+    texts += ["Quibbleton, Vandersnoot and Zorblatt met."]
+    docs = spark.createDataFrame([(i, t, "x", 1, None) for i, t in enumerate(texts)], SCHEMA)
+    clean = [r.text for r in disclosure.sanitise(docs).orderBy("doc_id").collect()]
+    assert not [t for t in clean if "Quibbleton" in t or "Vandersnoot" in t or "Zorblatt" in t]
+    assert clean[8] == "<term> <email>"
+
+
 def test_empty_table(spark):
     assert disclosure.find(spark.createDataFrame([], SCHEMA)).collect() == []
 
