@@ -16,14 +16,15 @@ from postsift.sources.workspace import fresh_dir
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that score below 0.7; copies of an id share its highest score."""
-    scored = toxicity.score_texts(docs, toxicity.labelled_examples(spark, sf_dir))
-    toxic = scored.where(F.col("score") >= 0.7).select(F.col("doc_id").alias("_toxic_id"))
-    return docs.join(toxic, docs["doc_id"].eqNullSafe(F.col("_toxic_id")), "left_anti")
+    """Documents that score below 0.7, each judged by its own text."""
+    key = F.xxhash64("doc_id", "text")
+    scored = toxicity.score_texts(docs.select(key.alias("key"), "text"), toxicity.labelled_examples(spark, sf_dir), "key")
+    toxic = scored.where(F.col("score") >= 0.7).select(F.col("key").alias("_toxic_key")).distinct()
+    return docs.join(toxic, key == F.col("_toxic_key"), "left_anti")
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates."""
+    """One row of each group of near-duplicates."""
     return simhash.drop_near_duplicates(docs)
 
 

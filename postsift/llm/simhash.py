@@ -128,15 +128,20 @@ def near_duplicates(
 def drop_near_duplicates(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 3, max_bits: int = 2
 ) -> DataFrame:
-    """``docs`` with one document of each group: the one with the smallest id.
+    """``docs`` with one row of each group: the one with the smallest id.
 
-    Columns stay as they are. Rows that repeat an id share its fate: all stay if
-    one of them is the first of its group. Rows without an id count as repeats
-    of each other in this.
+    Columns stay as they are. Rows without an id come after all others. Rows
+    that repeat an id are told apart by their values, and of rows that are equal
+    throughout one stays.
     """
-    groups = near_duplicates(docs, id_col, text_col, shingle_words, max_bits)
-    first = groups.where(F.col(id_col).eqNullSafe(F.col("component_id"))).select(F.col(id_col).alias("_kept_id"))
-    return docs.join(first, docs[id_col].eqNullSafe(F.col("_kept_id")), "left_semi")
+    values = F.xxhash64(*(F.col(f.name) for f in docs.schema if "map<" not in f.dataType.simpleString()))
+    key = F.struct(F.col(id_col).isNull().alias("missing"), F.col(id_col).alias("id"), values.alias("values"))
+    groups = near_duplicates(docs.select(key.alias("key"), F.col(text_col).alias("text")), "key", "text", shingle_words, max_bits)
+    first = groups.where(F.col("key").eqNullSafe(F.col("component_id"))).select("key.*").distinct()
+    # Equal rows are folded before they are shuffled, so many of them make no large task.
+    rows = docs.select(key.alias("key"), F.struct("*").alias("row")).select("key.*", "row").groupBy("missing", "id", "values").agg(F.first("row").alias("row"))
+    kept = rows["id"].eqNullSafe(first["id"]) & (rows["missing"] == first["missing"]) & (rows["values"] == first["values"])
+    return rows.join(first, kept, "left_semi").select("row.*")
 
 
 def document_groups(spark: SparkSession, root: str) -> DataFrame:
