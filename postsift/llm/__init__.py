@@ -14,4 +14,7 @@ it to a whole table kept as ``<root>/<table>.parquet``:
 ``disclosure``    personal data and the terms that give it away
 ``covertree``     near-duplicate vectors by a cover tree
 ``mixing``        sources mixed to target weights
+``quality``       quality scores from a linear classifier on words
+``centroids``     vectors grouped around centroids in exact integers
+``conversations`` faults of conversations and their cheapest repair
 """

@@ -6,12 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def is_held_out(id_col: str) -> Column:
-    """True for about a third of all ids: those whose text has a CRC-32 of 1 modulo 3.
+def is_held_out(id_col: str, parts: int = 3, part: int = 1) -> Column:
+    """True for one in ``parts`` of all ids: those whose text has a CRC-32 of ``part`` modulo ``parts``.
 
     A null id is never held out.
     """
-    return F.coalesce(F.crc32(F.col(id_col).cast("string").cast("binary")) % 3 == 1, F.lit(False))
+    return F.coalesce(F.crc32(F.col(id_col).cast("string").cast("binary")) % parts == part, F.lit(False))
 
 
 def bounded_sample(rows: DataFrame, id_col: str, most: int) -> DataFrame:
