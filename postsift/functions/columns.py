@@ -94,3 +94,17 @@ def text_score(text: Column | str, scale: float = 280.0) -> Column:
     """Stand-in score of a text: its length in code points over ``scale``, capped at 1."""
     return F.least(F.lit(1.0), F.char_length(col_of(text)) / F.lit(scale))
 
+
+# Posting times are written like ``Thu Jan 02 10:15:03 +0000 2020``. Spark
+# parses no day-of-week names, so the first four characters are skipped.
+POSTED_FORMAT = "MMM dd HH:mm:ss Z yyyy"
+
+
+def posted_at(c: Column | str = "created_at") -> Column:
+    """The posting time of a post as a UTC timestamp (null when it does not parse)."""
+    return F.try_to_timestamp(F.substring(col_of(c), 5, 64), F.lit(POSTED_FORMAT))
+
+
+def posted_second(c: Column | str = "created_at") -> Column:
+    """The posting time in seconds since 1970, null when it does not parse."""
+    return F.unix_seconds(posted_at(c))

@@ -95,7 +95,7 @@ def _coarse_splits(scores: DataFrame, bins: int) -> list[float]:
     return [float("-inf")] + cuts + [float("inf")]
 
 
-def _with_range(counts: DataFrame, bins: int, scores: DataFrame | None = None) -> DataFrame:
+def with_range(counts: DataFrame, bins: int, scores: DataFrame | None = None) -> DataFrame:
     splits = _coarse_splits(scores if scores is not None else counts, bins)
     if len(splits) <= 2:
         return counts.withColumn("range", F.lit(0.0))
@@ -109,7 +109,7 @@ def cumulative_counts(scored: DataFrame, score: str = "score", label: str = "lab
     running counts include the score itself.
     """
     raw = scored.select(F.col(score).cast("double").alias("score"))
-    counts = _with_range(score_counts(scored, score, label), bins, raw)
+    counts = with_range(score_counts(scored, score, label), bins, raw)
     per_range = counts.groupBy("range").agg(F.sum("pos").alias("r_pos"), F.sum("neg").alias("r_neg"), F.count(F.lit(1)).alias("r_k"))
     above = Window.orderBy(F.desc("range")).rowsBetween(Window.unboundedPreceding, -1)
     everything = Window.partitionBy(F.lit(0))
@@ -199,7 +199,7 @@ def binned_roc_curve(scored: DataFrame, score: str = "score", label: str = "labe
         binned = counts.withColumn("bin", F.col("score"))
     else:
         # Bins hold about equally many rows, so a crowded range of scores is cut finely.
-        binned = _with_range(counts, max_bins, scored.select(F.col(score).alias("score"))).withColumnRenamed("range", "bin")
+        binned = with_range(counts, max_bins, scored.select(F.col(score).alias("score"))).withColumnRenamed("range", "bin")
     per_bin = binned.groupBy("bin").agg(F.sum("pos").alias("pos"), F.sum("neg").alias("neg"))
     # At most ``max_bins`` rows: the ordered window runs on that small table.
     down = Window.orderBy(F.desc("bin")).rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from postsift.functions.columns import full_text, text_score
 from postsift.operators import aggregations as agg
-from postsift.operators import metrics, model as lr, sampling
+from postsift.operators import calibration, metrics, model as lr, sampling
 from postsift.operators.features import HASHED_TOKENS, TextEmbedder, embed_arrays
 from postsift.operators.filters import archive_original
 from postsift.operators.projections import with_label
@@ -52,6 +52,8 @@ SEED = 42
 THRESHOLDS = [0.5, 0.7, 0.9]
 # Salt of the hold-out inside the training rows used by the grid search.
 FOLD_SALT = 0xF01D
+# Salt of the training rows that set the calibration instead of the classifier.
+CALIBRATION_SALT = 0xCA11
 
 
 def candidates(spark: SparkSession, root: str, language: str = "tr", period: str = "2020-01") -> DataFrame:
@@ -171,9 +173,9 @@ def fit_classifier(spark: SparkSession, root: str, reg_param: float = 0.01) -> D
     return spark.createDataFrame(weights, "slot int, weight double")
 
 
-def _with_fold(df: DataFrame, seed: int) -> DataFrame:
-    u = F.pmod(F.xxhash64(F.lit(seed), F.lit(FOLD_SALT), "label", "tweet", "copy"), F.lit(1 << 30)) / float(1 << 30)
-    return df.withColumn("fold", u)
+def _with_fold(df: DataFrame, seed: int, salt: int = FOLD_SALT, name: str = "fold") -> DataFrame:
+    u = F.pmod(F.xxhash64(F.lit(seed), F.lit(salt), "label", "tweet", "copy"), F.lit(1 << 30)) / float(1 << 30)
+    return df.withColumn(name, u)
 
 
 def tuning_table(spark: SparkSession, rows: list[dict]) -> DataFrame:
@@ -284,6 +286,47 @@ def train_from_saved_corpora(spark: SparkSession, root: str, out: str | None = N
     )
 
 
+def train_calibrated(split: DataFrame, out: str, seed: int = SEED, spec: dict = HASHED_TOKENS, learn: float = 0.8) -> DataFrame:
+    """Train a classifier and the map from its probabilities to shares; returns the scored test rows.
+
+    ``split`` is as for :func:`train_on`. The classifier is tuned and fitted on
+    a seeded share ``learn`` of the training rows, and the others, which it
+    never sees, set the map. Writes the classifier to ``out/model``, the map to
+    ``out/calibration``, the test rows to ``out/test`` and their reliability in
+    ten bins to ``out/reliability``. With no rows for the map, as in a tiny
+    corpus, ``calibrated`` is the probability itself and no map is written.
+    """
+    features = _with_fold(_with_fold(encoded(split, spec), seed), seed, CALIBRATION_SALT, "part").persist(StorageLevel.MEMORY_AND_DISK)
+    training = F.col("side") == "train"
+    learning = features.where(training & (F.col("part") < learn))
+    best = next(r for r in lr.tune(learning, seed=seed) if r["chosen"])
+    classifier = lr.fit(learning, best["reg_param"], best["max_iter"], best["threshold"])
+    embedder = TextEmbedder(inputCol="tweet", outputCol="features", encoder=json.dumps(spec))
+    lr.save_model(lr.pipeline_model(embedder, classifier), f"{out}/model")
+    apart = lr.positive_probability(classifier, features.where(training & (F.col("part") >= learn))).select("score", "label")
+    test = lr.positive_probability(classifier, features.where(~training)).select("tweet", "label", "score")
+    if apart.isEmpty():
+        test = test.withColumn("calibrated", F.col("score"))
+    else:
+        curve = calibration.fit_calibration(apart)
+        curve.write().save(f"{out}/calibration")
+        test = calibration.calibrate(curve, test)
+    test.withColumnRenamed("score", "probability").write.mode("errorifexists").parquet(f"{out}/test")
+    features.unpersist()
+    scored = split.sparkSession.read.parquet(f"{out}/test")
+    bins = calibration.reliability(scored)
+    bins.coalesce(1).write.mode("errorifexists").parquet(f"{out}/reliability")
+    for r in split.sparkSession.read.parquet(f"{out}/reliability").orderBy("bin").collect():
+        log.info("calibrated %.1f: %d rows, mean %.3f, share of label 1 %.3f", r["bin"] / 10, r["rows"], r["mean_calibrated"], r["share"])
+    return scored
+
+
+def calibrate_classifier(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Test rows of the corpus in ``root`` with the classifier's probability and the calibrated one."""
+    out = out or fresh_dir(spark, "calibrate_classifier")
+    return train_calibrated(split_corpus(spark, root), out).select("tweet", "label", "probability", "calibrated")
+
+
 def recall_by_month(spark: SparkSession, root: str, model_path: str | None = None, language: str = "tr") -> DataFrame:
     """Per month, the share of flagged original posts that the model still recognises.
 
