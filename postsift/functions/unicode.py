@@ -8,6 +8,7 @@ dotless I mapping runs JVM-side with ``translate`` before the fold.
 
 from __future__ import annotations
 
+import re
 import sys
 import unicodedata
 from collections.abc import Iterator
@@ -34,10 +35,6 @@ def _check_form(form: str) -> str:
     return form
 
 
-def _strip_marks(text: str) -> str:
-    return "".join(ch for ch in text if not unicodedata.combining(ch))
-
-
 def _map(values: pd.Series, fn) -> pd.Series:
     return values.map(lambda v: None if v is None else fn(v))
 
@@ -59,12 +56,12 @@ def _casefolder():
 
 
 @cache
-def _combining_marks() -> str:
-    """A regular expression for every code point whose canonical combining class is not 0."""
+def _mark_ranges() -> list[tuple[int, int]]:
+    """First and last of each run of code points whose canonical combining class is not 0."""
     marks = [i for i in range(sys.maxunicode + 1) if unicodedata.combining(chr(i))]
     starts = [i for i in marks if not unicodedata.combining(chr(i - 1))]
     ends = [i for i in marks if not unicodedata.combining(chr(i + 1))]
-    return "[" + "".join(f"\\x{{{a:x}}}-\\x{{{b:x}}}" for a, b in zip(starts, ends)) + "]+"
+    return list(zip(starts, ends))
 
 
 def unicode_normalize(c: Column | str, form: str = "NFKC") -> Column:
@@ -74,7 +71,8 @@ def unicode_normalize(c: Column | str, form: str = "NFKC") -> Column:
 
 def strip_combining(c: Column | str) -> Column:
     """Delete every code point whose canonical combining class is not 0."""
-    return F.regexp_replace(col_of(c), _combining_marks(), "")
+    marks = "".join(f"\\x{{{a:x}}}-\\x{{{b:x}}}" for a, b in _mark_ranges())
+    return F.regexp_replace(col_of(c), f"[{marks}]+", "")
 
 
 def fold_case(c: Column | str, turkish: bool = True) -> Column:
@@ -85,10 +83,10 @@ def fold_case(c: Column | str, turkish: bool = True) -> Column:
     return _casefolder()(c)
 
 
-def _normalize_one(text: str, form: str, lower: bool, turkish: bool, strip_marks: bool, sentence_fn) -> str:
+def _normalize_one(text: str, form: str, lower: bool, turkish: bool, marks: re.Pattern | None, sentence_fn) -> str:
     out = unicodedata.normalize(form, text)
-    if strip_marks:
-        out = _strip_marks(out)
+    if marks:
+        out = marks.sub("", out)
     if sentence_fn is not None:
         out = sentence_fn(out)
     if lower:
@@ -100,6 +98,7 @@ def _normalize_one(text: str, form: str, lower: bool, turkish: bool, strip_marks
 
 def _text_normalizer(form: str, lower: bool, turkish: bool, strip_marks: bool, sentence_factory):
     schema = T.StructType([T.StructField("text", T.StringType()), T.StructField("failed", T.BooleanType())])
+    marks = re.compile("[" + "".join(f"{chr(a)}-{chr(b)}" for a, b in _mark_ranges()) + "]+") if strip_marks else None
 
     @F.pandas_udf(schema)
     def normalize(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
@@ -108,7 +107,7 @@ def _text_normalizer(form: str, lower: bool, turkish: bool, strip_marks: bool, s
             texts, failed = [], []
             for v in values:
                 try:
-                    texts.append(None if v is None else _normalize_one(v, form, lower, turkish, strip_marks, sentence_fn))
+                    texts.append(None if v is None else _normalize_one(v, form, lower, turkish, marks, sentence_fn))
                     failed.append(False)
                 except Exception:
                     texts.append(None)

@@ -16,8 +16,8 @@ The result is exact; only the work split uses approximate quantiles.
 
 from __future__ import annotations
 
-from decimal import ROUND_HALF_EVEN, Decimal
-
+import numpy as np
+import pandas as pd
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -212,11 +212,18 @@ def binned_roc_curve(scored: DataFrame, score: str = "score", label: str = "labe
 
 
 def plain_decimal(c: Column | str, places: int = 4) -> Column:
-    """A rate rounded half to even at ``places`` decimals, in shortest plain form ('0.0', '0.25')."""
-    c = F.col(c) if isinstance(c, str) else c
-    fixed = F.bround(c.cast(f"decimal(38,{places + 14})"), places).cast(f"decimal(38,{places})").cast("string")
-    trimmed = F.regexp_replace(fixed, "0+\\z", "")
-    return F.when(trimmed.endswith("."), F.concat(trimmed, F.lit("0"))).otherwise(trimmed)
+    """A rate rounded to ``places`` decimals, in shortest plain form ('0.0', '0.25').
+
+    The exact binary value decides, so 1/800, which is stored just above
+    0.00125, gives '0.0013'. Only exact ties go to the even digit. Spark's own
+    rounding looks at the decimal form instead.
+    """
+
+    @F.pandas_udf("string")
+    def plain(rates: pd.Series) -> pd.Series:
+        return rates.map(lambda v: None if v != v else np.format_float_positional(round(float(v), places), trim="0"))
+
+    return plain(F.col(c) if isinstance(c, str) else c)
 
 
 def roc_line(points: DataFrame) -> DataFrame:
@@ -230,10 +237,3 @@ def roc_line(points: DataFrame) -> DataFrame:
     )
     ordered = F.array_sort(F.collect_list(F.struct("point", "pair")))
     return pairs.agg(F.array_join(F.transform(ordered, lambda s: s["pair"]), "").alias("roc"))
-
-
-def round_half_even(value: float, places: int = 4) -> str:
-    """Python-side twin of :func:`plain_decimal`, for small tables and tests."""
-    d = Decimal(repr(value)).quantize(Decimal(1).scaleb(-places), rounding=ROUND_HALF_EVEN).normalize()
-    s = format(d, "f")
-    return s if "." in s else s + ".0"

@@ -16,7 +16,6 @@ from __future__ import annotations
 
 import logging
 import time
-from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -213,6 +212,19 @@ def archive_filter_funnel_table(spark: SparkSession, root: str) -> DataFrame:
     return archive_filter_funnel(tables.archive_posts(spark, root))
 
 
+def _jobs(buckets: list[tuple[str, str]], counts: dict[tuple[str, str], int], most: int) -> list[list[tuple[str, str]]]:
+    """Sorted buckets in groups of whole days; a group ends with the day that brings it to ``most`` rows."""
+    jobs: list[list[tuple[str, str]]] = []
+    rows = most
+    for i, bucket in enumerate(buckets):
+        if rows >= most and (not i or bucket[0] != buckets[i - 1][0]):
+            jobs.append([])
+            rows = 0
+        jobs[-1].append(bucket)
+        rows += counts[bucket]
+    return jobs
+
+
 def run_shrink_archive(
     spark: SparkSession,
     archive: DataFrame,
@@ -221,18 +233,20 @@ def run_shrink_archive(
     buckets: list[tuple[str, str]] | None = None,
     resume: bool = False,
     fmt: str = "parquet",
+    rows_per_job: int = 20_000_000,
 ) -> list[tuple[str, str]]:
-    """Shrink the archive into ``out/day=DD/hour=HH`` and record finished buckets.
+    """Shrink the archive into hour buckets under ``out`` and record finished ones.
 
     ``buckets`` limits the run to the listed ``(day, hour)`` pairs (a listed
     pair with no lines is simply finished with 0 rows); by default every
-    bucket of the input is processed. Each day is one Spark job: its rows
-    replace the folders of its buckets, then the manifest records them, so a
-    stopped run loses one day at most. Buckets that an earlier run finished
-    count as unfinished from the start of a rerun until they are written again.
+    bucket of the input is processed. Whole days go into one Spark job until it
+    keeps about ``rows_per_job`` rows; then the manifest records its buckets, so
+    a stopped run loses one job at most. Files of earlier runs are left alone;
+    the manifest says which run's files count. Buckets that an earlier run
+    finished count as unfinished from the start of a rerun until they are
+    written again.
     With ``resume`` the buckets the manifest already lists are skipped, and
-    unfinished ones are redone, replacing any partial files. Returns the
-    buckets processed.
+    unfinished ones are redone. Returns the buckets processed.
     """
     started = time.monotonic()
     kept_rows = filters.archive_original(archive, language)
@@ -248,12 +262,12 @@ def run_shrink_archive(
         todo = [b for b in todo if b not in done]
     elif rewritten := done.intersection(todo):
         bucket_io.record_buckets(out, dict.fromkeys(rewritten), spark)
-    for day, group in groupby(todo, key=lambda b: b[0]):
-        group = list(group)
+    run = bucket_io.new_run()
+    for group in _jobs(todo, counts, rows_per_job):
         kept = shrink_archive(archive.where(bucket_io.bucket_condition(group)), language)
-        bucket_io.write_bucket_data(kept.select(*schemas.ARCHIVE_POST_COLUMNS), out, fmt)
-        bucket_io.record_buckets(out, {b: counts[b] for b in group}, spark)
-        log.info("shrink_archive: finished day %s, %d buckets", day, len(group))
+        bucket_io.write_bucket_data(kept.select(*schemas.ARCHIVE_POST_COLUMNS), out, fmt, run)
+        bucket_io.record_buckets(out, {b: counts[b] for b in group}, spark, run)
+        log.info("shrink_archive: finished days %s to %s, %d buckets", group[0][0], group[-1][0], len(group))
     elapsed = time.monotonic() - started
     log.info("shrink_archive: %d buckets in %.1f s", len(todo), elapsed)
     print(f"shrink_archive: {len(todo)} buckets in {elapsed:.1f} s")

@@ -17,7 +17,6 @@ from __future__ import annotations
 
 import logging
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -61,13 +60,9 @@ def export_archive_text(archive: DataFrame, path: str, language: str = "tr") ->
     line_io.write_lines(archive_text_lines(archive, language), path, buckets=sorted(counts), counts=counts)
 
 
-def export_totals(spark: SparkSession, path: str, lines: DataFrame | None = None) -> DataFrame:
-    """Verified lines, all lines, complete hours and whole days of an archive export.
-
-    ``lines`` may pass the export's complete lines when the caller has already read them.
-    """
-    if lines is None:
-        lines = line_io.read_complete_lines(spark, path, bucketed=True)
+def export_totals(spark: SparkSession, path: str) -> DataFrame:
+    """Verified lines, all lines, complete hours and whole days of an archive export."""
+    lines = line_io.read_complete_lines(spark, path, bucketed=True)
     line_counts = lines.agg(
         F.count_if(record_is_verified("line")).alias("verified_lines"), F.count(F.lit(1)).alias("lines")
     ).select(F.lit(1).alias("k"), "*")
@@ -81,10 +76,9 @@ def export_totals(spark: SparkSession, path: str, lines: DataFrame | None = None
     )
 
 
-def verified_texts(spark: SparkSession, path: str, lines: DataFrame | None = None) -> DataFrame:
+def verified_texts(spark: SparkSession, path: str) -> DataFrame:
     """Texts of the verified lines of the complete buckets of an archive export."""
-    if lines is None:
-        lines = line_io.read_complete_lines(spark, path, bucketed=True)
+    lines = line_io.read_complete_lines(spark, path, bucketed=True)
     return lines.where(record_is_verified("line")).select(record_text("line").alias("text"))
 
 
@@ -137,16 +131,15 @@ def run_collect_verified_text(spark: SparkSession, root: str, out: str | None =
     export = f"{out}/export"
     merged = f"{out}/merged"
     export_archive_text(tables.archive_posts(spark, root), export)
-    # The complete lines feed both the merged file and the totals: read them once.
-    lines = line_io.read_complete_lines(spark, export, bucketed=True).persist(StorageLevel.MEMORY_AND_DISK)
-    line_io.consolidate_lines(verified_texts(spark, export, lines).select(F.col("text").alias("line")), merged)
-    totals = export_totals(spark, export, lines).first()
-    lines.unpersist()
+    line_io.consolidate_lines(verified_texts(spark, export).select(F.col("text").alias("line")), merged)
+    texts = spark.read.schema(line_io.LINE_SCHEMA).text(merged).select(F.col("value").alias("text"))
+    # The manifest knows the lines of each hour, so the export isn't read again for the totals.
+    hours = line_io.complete_buckets(spark, export).agg(F.count(F.lit(1)).alias("n"), F.sum("rows").alias("lines")).first()
     log.info(
         "collect_verified_text: %s verified lines of %s, %s hours, %s days",
-        totals["verified_lines"], totals["lines"], totals["hours"], totals["days"],
+        texts.count(), hours["lines"] or 0, hours["n"], hours["n"] // 24,
     )
-    return spark.read.schema(line_io.LINE_SCHEMA).text(merged).select(F.col("value").alias("text"))
+    return texts
 
 
 # --------------------------------------------------------------------------

@@ -1,16 +1,17 @@
-"""Hour-bucketed outputs: ``day=DD/hour=HH`` folders plus a bucket manifest.
+"""Hour-bucketed outputs: ``run=ID/day=DD/hour=HH`` folders plus a bucket manifest.
 
-A bucketed output is written with dynamic partition overwrite, so a rerun
-replaces exactly the buckets it writes rows for and leaves every other
-bucket's files as they were. Next to the data, the ``_buckets`` table records
-each processed bucket (``day``, ``hour``, ``rows`` written, when it finished).
-It is an append-only log written after the data of those buckets has been
-committed; the newest entry of a bucket counts. The manifest therefore says which
-buckets finished, and readers use it to ignore
+Every run writes into a folder of its own and never touches files of an earlier
+one. Next to the data, the ``_buckets`` table records each processed bucket
+(``day``, ``hour``, ``rows`` written, the ``run`` that holds them, when it
+finished). It is an append-only log written after the data of those buckets has
+been committed, and the newest entry of a bucket counts. The manifest therefore
+says which files are the output. Left out are
 
 * buckets a job never finished (a stop between the data and manifest write),
-* buckets the latest run processed but kept no rows for, whose older files
-  dynamic overwrite cannot replace.
+* what earlier runs wrote for buckets that a later run processed again, even if
+  that one kept no rows.
+
+Text exports use the same manifest for folders that are written only once.
 
 Spark's file listing skips ``_``-prefixed folders, so the manifest never
 appears as data. The manifest has one row per hour bucket, so its size is
@@ -20,6 +21,7 @@ what makes broadcasting it in readers safe.
 
 from __future__ import annotations
 
+import uuid
 from datetime import datetime, timezone
 
 from pyspark.errors import AnalysisException
@@ -35,6 +37,7 @@ MANIFEST_SCHEMA = T.StructType(
         T.StructField("hour", T.StringType()),
         T.StructField("rows", T.LongType()),
         T.StructField("finished_at", T.TimestampType()),
+        T.StructField("run", T.StringType()),
     ]
 )
 
@@ -81,22 +84,27 @@ def bucket_summary(df: DataFrame, kept: Column) -> dict[tuple[str, str], int]:
     return {(r["day"], r["hour"]): int(r["rows"]) for r in rows}
 
 
-def write_bucket_data(df: DataFrame, path: str, fmt: str = "parquet") -> None:
-    """Write rows into ``day=/hour=`` folders, replacing only the buckets written to.
+def new_run() -> str:
+    """A name for a run's own folder."""
+    return uuid.uuid4().hex[:12]
+
+
+def write_bucket_data(df: DataFrame, path: str, fmt: str = "parquet", run: str | None = None) -> None:
+    """Write rows into the ``day=/hour=`` folders of a run, by default one of its own.
 
-    The ``rebalance`` hint, at the session's shuffle width, hashes each bucket
-    to one writing task (one file per bucket, not one per input task), and
-    adaptive execution splits a bucket holding a large share of the rows
-    across several tasks.
+    They are no part of the output until :func:`record_buckets` names them. The
+    ``rebalance`` hint, at the session's shuffle width, hashes each bucket to one
+    writing task (one file per bucket, not one per input task), and adaptive
+    execution splits a bucket holding a large share of the rows across several
+    tasks.
     """
     width = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     (
         df.hint("rebalance", width, *BUCKET_COLUMNS)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
+        .write.mode("append")
         .partitionBy(*BUCKET_COLUMNS)
         .format(fmt)
-        .save(path)
+        .save(f"{path.rstrip('/')}/run={run or new_run()}")
     )
 
 
@@ -111,7 +119,7 @@ def read_manifest(spark: SparkSession, path: str) -> DataFrame | None:
     except AnalysisException:
         return None
     latest = log.groupBy(*BUCKET_COLUMNS).agg(
-        F.max_by("rows", "finished_at").alias("rows"), F.max("finished_at").alias("finished_at")
+        F.max_by("rows", "finished_at").alias("rows"), F.max_by("run", "finished_at").alias("run"), F.max("finished_at").alias("finished_at")
     )
     return latest.where(F.col("rows").isNotNull())
 
@@ -123,8 +131,8 @@ def finished_buckets(spark: SparkSession, path: str) -> list[tuple[str, str]]:
     return list_buckets(manifest)
 
 
-def record_buckets(path: str, counts: DataFrame | dict, spark: SparkSession | None = None) -> None:
-    """Append manifest entries for newly finished buckets.
+def record_buckets(path: str, counts: DataFrame | dict, spark: SparkSession | None = None, run: str | None = None) -> None:
+    """Append manifest entries for newly finished buckets, whose rows lie in the folder of ``run``.
 
     ``counts`` is a DataFrame of ``day, hour, rows`` or a ``{(day, hour): rows}``
     dict (then ``spark`` is needed to write it). Null ``rows`` mark a bucket as
@@ -136,7 +144,8 @@ def record_buckets(path: str, counts: DataFrame | dict, spark: SparkSession | No
             [(d, h, n) for (d, h), n in sorted(counts.items())], "day string, hour string, rows bigint"
         )
     entries = counts.select(
-        "day", "hour", F.col("rows").cast("bigint").alias("rows"), F.lit(finished).cast("timestamp").alias("finished_at")
+        "day", "hour", F.col("rows").cast("bigint").alias("rows"), F.lit(finished).cast("timestamp").alias("finished_at"),
+        F.lit(run).cast("string").alias("run"),
     )
     entries.coalesce(1).write.mode("append").parquet(manifest_path(path))
 
@@ -162,9 +171,9 @@ def read_buckets(spark: SparkSession, path: str, schema: T.StructType, fmt: str
     manifest = read_manifest(spark, path)
     if manifest is None:
         return spark.createDataFrame([], schema)
-    live = manifest.where(F.col("rows") > 0).select(*BUCKET_COLUMNS)
-    try:
-        data = spark.read.schema(schema).format(fmt).load(path)
-    except AnalysisException:
+    live = manifest.where(F.col("rows") > 0).select("run", *BUCKET_COLUMNS)
+    runs = [r["run"] for r in live.select("run").distinct().collect()]  # no more than there are buckets
+    if not runs:
         return spark.createDataFrame([], schema)
-    return data.join(F.broadcast(live), BUCKET_COLUMNS, "left_semi")
+    data = spark.read.schema(T.StructType([*schema.fields, T.StructField("run", T.StringType())])).format(fmt).load(path)
+    return data.where(F.col("run").isin(runs)).join(F.broadcast(live), ["run", *BUCKET_COLUMNS], "left_semi").drop("run")

@@ -130,13 +130,16 @@ def test_rerun_replaces_only_processed_buckets(spark, tmp_path):
     })
     out = str(tmp_path / "out")
     corpus.run_shrink_archive(spark, first, out)
-    before = folder_bytes(os.path.join(out, "day=03"))
+    before = folder_bytes(out)
     # The rerun sees new lines for 02/00 and 02/01; 02/01 now keeps no rows.
     second = archive_lines(tmp_path / "b", spark, {("02", "00"): [post(4, "new")], ("02", "01"): [post(5, "x", lang="en")]})
     corpus.run_shrink_archive(spark, second, out)
     rows = sorted((r.day, r.hour, r.text) for r in corpus.read_shrunk(spark, out).collect())
     assert rows == [("02", "00", "new"), ("03", "00", "untouched")]
-    assert folder_bytes(os.path.join(out, "day=03")) == before
+    assert folder_bytes(out).items() >= before.items()
+    # A rerun that keeps nothing at all leaves an empty output.
+    corpus.run_shrink_archive(spark, first, out, language="xx")
+    assert corpus.read_shrunk(spark, out).count() == 0
 
 
 def test_resume_skips_finished_and_redoes_partial(spark, tmp_path):
@@ -164,13 +167,20 @@ def test_stopped_runs_resume_to_the_full_result(spark, tmp_path, monkeypatch):
         written.clear()
         monkeypatch.setattr(bucket_io, "write_bucket_data", stop_after_one)
         with pytest.raises(RuntimeError):
-            corpus.run_shrink_archive(spark, archive, out)
+            corpus.run_shrink_archive(spark, archive, out, rows_per_job=1)
         assert [r.text for r in corpus.read_shrunk(spark, out).collect()] == ["a"]
         monkeypatch.setattr(bucket_io, "write_bucket_data", write)
         assert corpus.run_shrink_archive(spark, archive, out, resume=True) == [("03", "00"), ("04", "00")]
         assert sorted(r.text for r in corpus.read_shrunk(spark, out).collect()) == ["a", "b", "c"]
 
 
+def test_jobs_hold_whole_days():
+    counts = {("01", "00"): 2, ("01", "01"): 3, ("02", "00"): 0, ("03", "00"): 1, ("03", "01"): 9, ("04", "00"): 1}
+    assert corpus._jobs(sorted(counts), counts, 6) == [sorted(counts)[:5], sorted(counts)[5:]]
+    assert len(corpus._jobs(sorted(counts), counts, 1)) == 3  # the day without rows joins the next one
+    assert corpus._jobs([], {}, 5) == []
+
+
 def test_bucket_strings_survive(spark, sf_dir):
     rows = spark_rows(corpus.run_reprocess_archive_buckets(spark, sf_dir, days=["02"], hours=["05"]).select("day", "hour").distinct())
     assert rows in ([], [("02", "05")])

@@ -61,9 +61,9 @@ def test_empty_class_gives_null(spark):
 def test_roc_line_format(spark, nine):
     line = metrics.roc_line(metrics.roc_curve(nine)).first().roc
     assert line == "(0.0,0.0)(0.0,0.25)(0.2,0.5)(0.2,0.75)(0.4,0.75)(0.4,1.0)(0.6,1.0)(1.0,1.0)"
-    values = spark.createDataFrame([(0.00049,), (0.00125,), (1 / 3,), (0.0,)], "v double")
-    assert [r.s for r in values.select(metrics.plain_decimal("v").alias("s")).collect()] == ["0.0005", "0.0012", "0.3333", "0.0"]
-    assert [metrics.round_half_even(v) for v in (0.00049, 0.00125, 1 / 3, 0.0)] == ["0.0005", "0.0012", "0.3333", "0.0"]
+    rates = {0.00049: "0.0005", 1 / 800: "0.0013", 3 / 160: "0.0187", 1 / 32: "0.0312", 1 / 3: "0.3333", 0.0: "0.0", 1.0: "1.0", 1e-7: "0.0"}
+    values = spark.createDataFrame([(v,) for v in rates] + [(None,)], "v double")
+    assert {r.v: r.s for r in values.select("v", metrics.plain_decimal("v").alias("s")).collect()} == rates | {None: None}
 
 
 def test_metric_queries_match_sql(spark, sf_dir, con):
