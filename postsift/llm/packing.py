@@ -15,9 +15,11 @@ lengths are powers of two, which need no padding.
 from __future__ import annotations
 
 import os
+import re
 from array import array
 from collections import deque
 from collections.abc import Iterator
+from itertools import islice
 from pathlib import Path
 
 import numpy as np
@@ -38,6 +40,11 @@ STRIDE = 32
 SEGMENT = 1 << 19
 #: Words whose ids are remembered at a time, and bytes of a text split at a time.
 KNOWN_WORDS, CHUNK = 1 << 19, 1 << 20
+#: Lower-case words of Latin letters, which normalising leaves as they are and splitting leaves whole.
+LATIN_WORD = re.compile("[a-zß-öø-ɏ]+").fullmatch
+#: Byte-level vocabularies write each byte as a printable character: itself, or the next one from 256 on.
+PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+BYTE_CHARACTERS = dict(zip((b for b in range(256) if b not in PRINTABLE), range(256, 512)))
 #: Marks the last id of a word that ends a sentence.
 ENDS_SENTENCE = 1 << 31
 
@@ -53,22 +60,24 @@ class WordIds:
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
         self.known: dict[bytes, bytes] = {}
-        self.tails = {t.encode(): self.tokenizer.encode(t, add_special_tokens=False).ids for t in ".,;:!?"}
+        self.tails = {t.encode(): self.tokenizer.encode(t, add_special_tokens=False).ids for t in ("", *".,;:!?")}
 
     def _learn(self, words: list[bytes]) -> None:
-        """Remember the ids of new words; plain ASCII words take the short way past normalising and splitting."""
+        """Remember the ids of new words; those of Latin letters take the short way past normalising and splitting."""
         if len(self.known) > KNOWN_WORDS:
-            self.known.clear()
-        others = []
-        for word in set(words):
-            if word not in self.known:
-                core = word.lower().rstrip(b".,;:!?")
-                tail = word[len(core) :]
-                if not core.isalpha() or tail and tail not in self.tails:
-                    others.append(word)
-                else:
-                    ids = [token.id for token in self.tokenizer.model.tokenize(core.decode())]
-                    self._remember(word, ids + self.tails.get(tail, []))
+            # Frequent words are met early, so the later half is the one to do without.
+            for word in list(islice(reversed(self.known), KNOWN_WORDS // 2)):
+                del self.known[word]
+        tokenize, others = self.tokenizer.model.tokenize, []
+        for word in set(words).difference(self.known):
+            core = word.rstrip(b".,;:!?")
+            lower = core.decode().lower()
+            tail = self.tails.get(word[len(core) :])
+            if tail is None or not LATIN_WORD(lower):
+                others.append(word)
+                continue
+            letters = lower if lower.isascii() else lower.encode().decode("latin-1").translate(BYTE_CHARACTERS)
+            self._remember(word, [token.id for token in tokenize(letters)] + tail)
         found = self.tokenizer.encode_batch_fast([w.decode() for w in others], add_special_tokens=False)
         for word, encoding in zip(others, found):
             self._remember(word, encoding.ids)
@@ -166,9 +175,14 @@ def pack(
         raise ValueError(f"length must be a power of two of at least {STRIDE}")
     id_type = pa.int64() if docs.schema[id_col].dataType == T.LongType() else None
 
+    # A worker keeps the values of broadcasts, so the words it has learned serve all its tasks.
+    kept = docs.sparkSession.sparkContext.broadcast([])
+
     def of_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs as many tasks as there are cores
-        word_ids = WordIds(tokenizer_json)
+        if not kept.value:
+            kept.value.append(WordIds(tokenizer_json))
+        word_ids = kept.value[0]
         next_sequence = TaskContext.get().partitionId() << 32
         names: list = []  # of the documents in the stream, with the ids already packed and all ids of each
         packed: list[int] = []

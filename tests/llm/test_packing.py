@@ -85,3 +85,12 @@ def test_whole_table_has_little_padding(spark, tokenizer):
     sizes = [r[1] for r in rows]
     assert max(sizes) == 2048
     assert sum(2048 - s for s in sizes if s & (s - 1)) < 0.01 * sum(sizes)
+
+
+def test_ids_equal_the_tokenizers(tokenizer, monkeypatch):
+    monkeypatch.setattr(packing, "KNOWN_WORDS", 8)
+    words = packing.WordIds(tokenizer)
+    texts = [SPECIAL, "Σίσυφος ΟΔΥΣΣΕΥΣ σας.", "İzmir IŞIK ŉa Ǆ ǅ Ǳ don't' ñandú café café ﬁ ß ẞ ÿŸ ªº µ ɏɐ", "Über uns, the end! x.,! ... a b c d e f g"] * 2
+    for text in texts:
+        got = words.of(text.encode()) & ~np.uint32(packing.ENDS_SENTENCE)
+        assert got.tolist() == words.tokenizer.encode(text, add_special_tokens=False).ids
