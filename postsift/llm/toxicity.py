@@ -6,13 +6,17 @@ that inflected forms of a word count as one; their document frequencies cover
 the whole corpus. Examples are indexed in blocks that keep the highest weight
 of each term. A block is only opened while its bound can still beat the
 nearest examples found, which leaves the result exact.
+
+The nearest examples vote, the more so the nearer they are. How votes translate
+into scores is learned from the examples themselves, each judged by the others:
+of the texts that score 0.7, about 70 % have label 1.
 """
 
 from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import chain
 
 import numpy as np
@@ -28,11 +32,11 @@ from postsift.llm.words import WordTable, word_lists
 #: Lengths of the word beginnings that are terms beside whole words (marked by a final space).
 BEGINNINGS = range(3, 9)
 #: Terms kept, and the least chi-squared value of a term's dependence on the label.
-TERMS, LEAST_DEPENDENCE = 4000, 30.0
+TERMS, LEAST_DEPENDENCE = 4000, 10.0
 #: Examples in a block of the index, and nearest examples that vote.
 BLOCK, NEAREST = 64, 20
-#: Weight of the votes of texts like none of the examples, as a similarity.
-DOUBT = 0.5
+#: Votes count by this power of the similarity. Texts like none of the examples vote with the weight ``DOUBT``.
+NEARNESS, DOUBT = 4, 0.2
 #: Terms counted at a time.
 AT_ONCE = 400_000
 
@@ -119,6 +123,8 @@ class Index:
     row: np.ndarray
     weights: np.ndarray
     base_rate: float
+    #: Shares of label 1 at some votes, both ascending.
+    curve: tuple[np.ndarray, np.ndarray] = (np.array([0.0, 1.0]), np.array([0.0, 1.0]))
 
     def vector(self, terms: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """Unit-length TF-IDF weights of a text's terms."""
@@ -144,9 +150,34 @@ class Index:
         real = (cosines > 0) & (at < len(self.ids))
         return at[real], cosines[real]
 
+    def vote(self, at: np.ndarray, cosines: np.ndarray) -> float:
+        """Share of the label 1 among the neighbours, weighted by similarity."""
+        weights = cosines**NEARNESS
+        return float((weights @ self.labels[at] + DOUBT * self.base_rate) / (weights.sum() + DOUBT))
+
     def score(self, at: np.ndarray, cosines: np.ndarray) -> float:
-        """Share of the label 1 among the neighbours, weighted by similarity; without any, that of texts like none."""
-        return float((cosines @ self.labels[at] + DOUBT * self.base_rate) / (cosines.sum() + DOUBT))
+        """The votes as a probability; without neighbours, the share of label 1 among texts like none."""
+        if not len(at):
+            return self.base_rate
+        vote = self.vote(at, cosines)
+        # A little of the vote itself keeps texts apart where the curve is flat.
+        return float(0.999 * np.interp(vote, *self.curve) + 0.001 * vote)
+
+
+def rising_curve(votes: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The rising step curve that fits the labels best, as the mean vote and share of each step.
+
+    Neighbouring steps are merged while they fall. A step of few examples leans a
+    little to the middle.
+    """
+    steps: list[list[float]] = []  # votes, labels and number of examples
+    for vote, label in sorted(zip(votes.tolist(), labels.tolist())):
+        steps.append([vote, label, 1])
+        while len(steps) > 1 and steps[-2][1] * steps[-1][2] >= steps[-1][1] * steps[-2][2]:
+            last = steps.pop()
+            steps[-1] = [x + y for x, y in zip(steps[-1], last)]
+    total = np.array(steps)
+    return total[:, 0] / total[:, 2], np.maximum.accumulate((total[:, 1] + 0.1) / (total[:, 2] + 0.2))
 
 
 def build_index(examples: DataFrame, frequency: dict[int, int], docs: int, terms: int) -> Index:
@@ -187,11 +218,25 @@ def score_texts(docs: DataFrame, examples: DataFrame, id_col: str = "doc_id", te
     terms = telling_terms(known)
     found = term_counts(docs, terms, [id_col], text_col).checkpoint()
     frequency = {r.term: r.n for r in found.select(F.explode("terms").alias("term")).groupBy("term").agg(F.count("*").alias("n")).collect()}
-    index = build_index(term_counts(known, terms, ["id", "label"]), frequency, found.count(), len(terms))
+    counted = term_counts(known, terms, ["id", "label"]).checkpoint()
+    index = build_index(counted, frequency, found.count(), len(terms))
     shared = docs.sparkSession.sparkContext.broadcast(index)
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def vote_of_others(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index = shared.value
+        for batch in batches:
+            votes = []
+            for name, row_terms, counts in zip(*(batch[c].to_pylist() for c in ("id", "terms", "counts"))):
+                at, cosines = index.nearest(np.array(row_terms, dtype=np.int64), np.array(counts), NEAREST + 1)
+                others = np.flatnonzero(index.ids[at] != name)[:NEAREST]
+                votes.append(index.vote(at[others], cosines[others]))
+            yield pa.RecordBatch.from_arrays([pa.array(votes, pa.float64()), batch["label"]], names=["vote", "label"])
+
+    judged = counted.where(F.size("terms") > 0).mapInArrow(vote_of_others, "vote double, label int").toArrow()
+    curve = rising_curve(judged["vote"].to_numpy(), judged["label"].to_numpy()) if len(judged) else index.curve
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        index = replace(shared.value, curve=curve)
         for batch in batches:
             scores, evidence = [], []
             for row_terms, counts in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()):

@@ -54,8 +54,16 @@ def test_held_out_examples(spark):
     root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     labels = spark.read.parquet(f"{root}/labels.parquet")
     found = toxicity.document_toxicity(spark, root).where("held_out").join(labels, "doc_id")
-    english = spark.read.parquet(f"{root}/documents.parquet").where("lang = 'en'").select("doc_id")
     false, n = found.where("toxic = 0").agg(F.sum("predicted"), F.count("*")).first()
     assert false < 0.01 * n
-    caught, n = found.join(english, "doc_id").where("toxic = 1").agg(F.sum("predicted"), F.count("*")).first()
+    caught, n = found.where("toxic = 1").agg(F.sum("predicted"), F.count("*")).first()
     assert caught > 0.85 * n
+
+
+def test_curve_rises_and_follows_the_labels():
+    rng = np.random.default_rng(2)
+    votes = rng.random(20_000)
+    labels = (rng.random(20_000) < votes**2).astype(int)
+    at, shares = toxicity.rising_curve(votes, labels)
+    assert (np.diff(at) > 0).all() and (np.diff(shares) >= 0).all()
+    assert np.abs(np.interp([0.2, 0.5, 0.8], at, shares) - [0.04, 0.25, 0.64]).max() < 0.05
