@@ -2,17 +2,20 @@
 
 E-mail addresses, IP addresses, payment card and telephone numbers are found
 by their form. Each distinct value is a protected entity. Words that share a
-text with an entity are judged by how strongly they reveal it: the share of the
-texts with the word that also hold the entity. A word that appears with one
-entity in several different texts, and hardly anywhere else in the corpus,
-identifies the entity even after its value is removed, so it is a finding of
-its own.
+text with an entity are judged by how strongly they reveal it: by the share of
+the word's texts that also hold the entity, and by how much of the information
+that singles the entity out the word provides. A word that mostly appears with
+one entity, in several different texts, identifies it even after its value is
+removed, so it is a finding of its own. For an entity that many texts hold
+anyway, the word must go with it more closely.
 
 Everything is built from Spark's own functions.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,25 +30,55 @@ PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 KINDS = ("email", "ip", "card", "phone")
 #: Different texts that a word must share with an entity, and the least share of the word's texts they make up.
 LEAST_TEXTS, DISCLOSURE = 3, 0.5
+#: Least part of an entity's information that a word must provide.
+INFORMATION = 0.75
+#: Elements that are accumulated at a time.
+RUN = 256
 WORD_GAP = r"[^\p{L}]+"
 
 
+def _with(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is computed once, however often ``body`` uses it."""
+    return F.element_at(F.transform(F.array(value), body), 1)
+
+
+def _runs(values: Column) -> Column:
+    """A non-empty array in parts of ``RUN`` elements."""
+    starts = F.sequence(F.lit(1), F.size(values), F.lit(RUN))
+    return F.transform(starts, lambda i: F.slice(values, i, F.lit(RUN)))
+
+
+def _accumulated(numbers: Column, add: Callable[[Column, Column], Column]) -> Column:
+    """The running total of a non-empty array by ``add``, from 0 on.
+
+    Appending copies an array, so this happens in short runs, whose totals are
+    then passed on: the time hardly grows faster than the array.
+    """
+    running = lambda xs: F.aggregate(xs, F.array(F.lit(0)), lambda done, x: F.array_append(done, add(F.element_at(done, -1), x)))
+
+    def joined(runs: Column) -> Column:
+        before = running(F.transform(runs, lambda run: F.element_at(run, -1)))
+        each = F.zip_with(runs, F.slice(before, F.lit(1), F.size(runs)), lambda run, b: F.transform(F.slice(run, 2, RUN), lambda x: add(x, b)))
+        return F.flatten(each)
+
+    return _with(F.transform(_runs(numbers), running), joined)
+
+
 def matches(text: Column, pattern: Column) -> Column:
     """All matches from left to right: an array of structs ``start, end, value``, in characters, end exclusive."""
-    found, gaps = F.regexp_extract_all(text, pattern, F.lit(0)), F.split(text, pattern, -1)
-    steps = F.zip_with(F.slice(gaps, F.lit(1), F.size(found)), found, lambda gap, value: F.struct(F.length(gap).alias("gap"), F.length(value).alias("size"), value.alias("value")))
     none = F.array().cast("array<struct<start:int,end:int,value:string>>")
-    ends = F.aggregate(
-        steps,
-        F.array(F.lit(0)),
-        lambda ends, x: F.array_append(ends, F.element_at(ends, -1) + x["gap"] + x["size"]),
-    )
-    placed = F.zip_with(
-        steps,
-        F.slice(ends, F.lit(2), F.size(found)),
-        lambda x, end: F.struct((end - x["size"]).alias("start"), end.alias("end"), x["value"].alias("value")),
+    found, gaps = F.regexp_extract_all(text, pattern, F.lit(0)), F.split(text, pattern, -1)
+    # The text behind the last match has no value beside it.
+    steps = F.filter(
+        F.zip_with(gaps, found, lambda gap, value: F.struct(F.length(gap).alias("gap"), F.length(value).alias("size"), value.alias("value"))),
+        lambda x: x["value"].isNotNull(),
     )
-    return F.when(F.regexp_like(text, pattern), placed).otherwise(none)
+
+    def placed(steps: Column) -> Column:
+        ends = _accumulated(F.transform(steps, lambda x: x["gap"] + x["size"]), lambda a, b: a + b)
+        return F.zip_with(steps, ends, lambda x, end: F.struct((end - x["size"]).alias("start"), end.alias("end"), x["value"].alias("value")))
+
+    return F.when(F.regexp_like(text, pattern), _with(steps, placed)).otherwise(none)
 
 
 def _digits(value: Column) -> Column:
@@ -99,7 +132,8 @@ def revealing_terms(docs: DataFrame, text_col: str = "text") -> DataFrame:
     text = F.col("text")
     keyed = docs.select(F.col(text_col).alias("text")).where(text.isNotNull()).select(F.xxhash64("text").alias("text_key"), "text")
     plain = F.when(text.contains("@"), F.regexp_replace(text, EMAIL, " ")).otherwise(text)
-    words = lambda rows, *others: rows.select("text_key", *others, F.explode(F.array_distinct(F.split(F.lower(plain), WORD_GAP))).alias("term")).where(F.length("term") >= 3)
+    lower = F.lower(F.translate(plain, "İ", "i"))  # on its own, İ would become two characters
+    words = lambda rows, *others: rows.select("text_key", *others, F.explode(F.array_distinct(F.split(lower, WORD_GAP))).alias("term")).where(F.length("term") >= 2)
     mentions = (
         keyed.withColumn("spans", base_spans(text))
         .where(F.size("spans") > 0)
@@ -109,8 +143,9 @@ def revealing_terms(docs: DataFrame, text_col: str = "text") -> DataFrame:
         .checkpoint()
     )
     # Only entities in enough texts can be revealed, and only words that are mostly in texts with such entities can reveal one.
-    repeated = mentions.groupBy("entity").agg(F.count("*").alias("n")).where(F.col("n") >= LEAST_TEXTS).select("entity").checkpoint()
-    entities = mentions.join(broadcast_if_small(repeated), "entity").groupBy("text_key").agg(F.collect_list("entity").alias("entities")).checkpoint()
+    repeated = mentions.groupBy("entity").agg(F.count("*").alias("mentioned")).where(F.col("mentioned") >= LEAST_TEXTS).checkpoint()
+    texts = keyed.agg(F.approx_count_distinct("text_key")).first()[0]
+    entities = mentions.join(broadcast_if_small(repeated.select("entity")), "entity").groupBy("text_key").agg(F.collect_list("entity").alias("entities")).checkpoint()
     entities = broadcast_if_small(entities)
     once = lambda rows: rows.groupBy("text_key").agg(F.first("text").alias("text"))
     marked = once(keyed).join(entities.select("text_key", F.lit(1).alias("mentions")), "text_key", "left")
@@ -123,7 +158,11 @@ def revealing_terms(docs: DataFrame, text_col: str = "text") -> DataFrame:
         .select("term", "texts", F.explode("entities").alias("entity"))
     )
     together = pairs.groupBy("entity", "term", "texts").agg(F.count("*").alias("shared"))
-    revealing = together.where((F.col("shared") >= LEAST_TEXTS) & (F.col("shared") >= DISCLOSURE * F.col("texts"))).select("term").distinct().checkpoint()
+    likely = together.where((F.col("shared") >= LEAST_TEXTS) & (F.col("shared") >= DISCLOSURE * F.col("texts")))
+    # Without the word, an entity takes -log(share of all texts) to single out; with it, -log(share of the word's texts).
+    alone, given = F.log(F.least(F.col("mentioned") / texts, F.lit(1.0))), F.log(F.col("shared") / F.col("texts"))
+    informative = likely.join(broadcast_if_small(repeated), "entity").where(given >= (1 - INFORMATION) * alone)
+    revealing = informative.select("term").distinct().checkpoint()
     return words(keyed).join(broadcast_if_small(revealing), "term").select("text_key", "term").distinct()
 
 
@@ -152,19 +191,24 @@ def sanitise(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """
     text = F.col(text_col)
     ordered = F.array_sort(F.transform("_spans", lambda s: F.struct(s["start"].alias("start"), (-s["end"]).alias("back"), s["end"].alias("end"), s["kind"].alias("kind"))))
-    rebuilt = F.aggregate(
-        ordered,
-        F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts")),
-        lambda acc, s: F.when(
-            s["start"] >= acc["at"],
-            F.struct(
-                s["end"].alias("at"),
-                F.concat(acc["parts"], F.array(F.substring(text, acc["at"] + 1, s["start"] - acc["at"]), F.concat(F.lit("<"), s["kind"], F.lit(">")))).alias("parts"),
-            ),
-        ).otherwise(F.struct(F.greatest(acc["at"], s["end"]).alias("at"), acc["parts"].alias("parts"))),
-        lambda acc: F.concat(F.array_join(acc["parts"], ""), F.substring(text, acc["at"] + 1, F.length(text))),
-    )
-    return find(docs, text_col).withColumn(text_col, F.when(F.size("_spans") > 0, rebuilt).otherwise(text)).drop("_spans")
+
+    def rebuilt(spans: Column) -> Column:
+        return _with(F.array_insert(_accumulated(F.transform(spans, lambda s: s["end"]), F.greatest), 1, F.lit(0)), lambda ends: replaced(spans, ends))
+
+    def replaced(spans: Column, ends: Column) -> Column:
+        """``ends`` says up to where the findings before each one reach, and at last how far all do."""
+        steps = F.zip_with(spans, F.slice(ends, F.lit(1), F.size(spans)), lambda s, at: F.struct(at.alias("at"), s["start"].alias("start"), s["kind"].alias("kind")))
+        kept = F.filter(steps, lambda s: s["start"] >= s["at"])
+        # Characters are counted from the start of a string, so each run first gets its own part of the text.
+        first, last = lambda run: F.element_at(run, 1)["at"], lambda run: F.element_at(run, -1)["start"]
+        pieces = lambda run: _with(
+            F.substring(text, first(run) + 1, last(run) - first(run)),
+            lambda part: F.transform(run, lambda s: F.concat(F.substring(part, s["at"] - first(run) + 1, s["start"] - s["at"]), F.lit("<"), s["kind"], F.lit(">"))),
+        )
+        done = _with(kept, lambda kept: F.array_join(F.flatten(F.transform(_runs(kept), pieces)), ""))
+        return F.concat(done, F.substring(text, F.element_at(ends, -1) + 1, F.length(text)))
+
+    return find(docs, text_col).withColumn(text_col, F.when(F.size("_spans") > 0, _with(ordered, rebuilt)).otherwise(text)).drop("_spans")
 
 
 def document_findings(spark: SparkSession, root: str) -> DataFrame:

@@ -1,6 +1,7 @@
 import hashlib
 import os
 import re
+import time
 
 from pyspark.sql import functions as F
 
@@ -35,9 +36,13 @@ def test_forms_match_plain_search(spark):
     # All addresses and numbers here are made up for the test.
     texts = [None, "", "é😀 a.b@mail.example.com_x@y.com, x@a.b@c.de 1.2.3.4.5.6.7.8 300.1.1.1 001.0.0.255", "@a.b a@b a@b. q%+@w-.e-"]
     texts += ["4111 1111 1111 1111 and 4111-1111-1111-1112, 4111  1111", "+1 (377) 555-0271. +4 9+49 170 1234567) +1-----2", "1" * 30_000, "9.9.9." * 3000 + "9"]
-    texts += ["x" * 300_000 + " a@b.cd " + "5" * 5 + "\n+12345678901", "😀" * 50 + "0000 0000 0000 0000 0000", "00000000000000000000256.1.1.1 99999999999999999.1.2.3"]
+    texts += ["😀" * 50 + "0000 0000 0000 0000 0000", "00000000000000000000256.1.1.1 99999999999999999.1.2.3"]
+    want = {i: plain(t) for i, t in enumerate(texts)}
+    # The plain search would take minutes for such a long word, which holds no match.
+    texts.append("x" * 300_000 + " a@b.cd " + "5" * 5 + "\n+12345678901")
+    want[len(texts) - 1] = ["email:300001:300007", "phone:300014:300026"]
     docs = spark.createDataFrame([(i, t, "x", 1, None) for i, t in enumerate(texts)], SCHEMA)
-    assert base(disclosure.find(docs).collect()) == {i: plain(t) for i, t in enumerate(texts)}
+    assert base(disclosure.find(docs).collect()) == want
 
 
 def test_terms_that_reveal_and_redaction(spark):
@@ -67,6 +72,30 @@ def test_terms_far_from_an_address_in_footers_and_at_the_edge(spark):
     assert clean[8] == "<term> <email>"
 
 
+def test_names_with_dotted_capitals_and_short_ones(spark):
+    # The people and addresses are made up for the test.
+    texts = [f"{w} İnözü wrote from zb@mail.example.com about Zorblatt" for w in ("Today", "Once", "Later", "Then")]
+    texts += [f"{w} Xq called +49 170 1234567" for w in ("Today", "Once", "Later", "Then")]
+    texts += [f"{w} about nothing wrote from called number {i}" for i, w in enumerate(["Today", "Once", "Later", "Then"] * 5)]
+    texts += ["Met İnözü and XQ."]
+    docs = spark.createDataFrame([(i, t, "x", 1, None) for i, t in enumerate(texts)], SCHEMA)
+    clean = [r.text for r in disclosure.sanitise(docs).orderBy("doc_id").collect()]
+    assert clean[0] == "Today <term> wrote from <email> about <term>" and clean[4] == "Today <term> called <phone>"
+    assert clean[-1] == "Met <term> and <term>." and clean[8] == texts[8]
+
+
+def test_very_many_findings(spark):
+    # The address is made up for the test.
+    n = 100_000
+    text = "é a@b.cd 1.2.3.4," * (n // 2) + " end"
+    docs = spark.createDataFrame([(1, text, "x", 1, None)], SCHEMA)
+    want = plain(text)
+    began = time.monotonic()
+    assert base(disclosure.find(docs).collect())[1] == want
+    assert disclosure.sanitise(docs).first().text == "é <email> <ip>," * (n // 2) + " end"
+    assert time.monotonic() - began < 120
+
+
 def test_empty_table(spark):
     assert disclosure.find(spark.createDataFrame([], SCHEMA)).collect() == []
 
