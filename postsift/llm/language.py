@@ -127,10 +127,10 @@ def identify(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: st
     texts without a letter, and all texts if the model knows no language get
     ``und`` and a score of 0.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = docs.sparkSession.sparkContext.broadcast(vars(model))
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
+        model = Model(**shared.value)
         table = WordTable(model.evidence)
 
         def judge(text: str | None) -> tuple[str, float]:

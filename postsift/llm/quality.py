@@ -150,11 +150,12 @@ def score_texts(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col:
     Null and empty texts, and those without a word, score by the bias alone.
     Repeated rows and ids each keep their row. An empty table gives an empty result.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = docs.sparkSession.sparkContext.broadcast(vars(model))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = Model(**shared.value)
         for batch in batches:
-            scores = [shared.value.score(indicators(t)) for t in string_values(batch.column(1))]
+            scores = [model.score(indicators(t)) for t in string_values(batch.column(1))]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(scores, pa.float64())], names=["id", "score"])
 
     schema = T.StructType([T.StructField("id", docs.schema[id_col].dataType), T.StructField("score", T.DoubleType())])

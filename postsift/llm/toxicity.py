@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from itertools import chain
 
 import numpy as np
@@ -220,10 +220,10 @@ def score_texts(docs: DataFrame, examples: DataFrame, id_col: str = "doc_id", te
     frequency = {r.term: r.n for r in found.select(F.explode("terms").alias("term")).groupBy("term").agg(F.count("*").alias("n")).collect()}
     counted = term_counts(known, terms, ["id", "label"]).checkpoint()
     index = build_index(counted, frequency, found.count(), len(terms))
-    shared = docs.sparkSession.sparkContext.broadcast(index)
+    shared = docs.sparkSession.sparkContext.broadcast(vars(index))
 
     def vote_of_others(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index = shared.value
+        index = Index(**shared.value)
         for batch in batches:
             votes = []
             for name, row_terms, counts in zip(*(batch[c].to_pylist() for c in ("id", "terms", "counts"))):
@@ -236,7 +236,7 @@ def score_texts(docs: DataFrame, examples: DataFrame, id_col: str = "doc_id", te
     curve = rising_curve(judged["vote"].to_numpy(), judged["label"].to_numpy()) if len(judged) else index.curve
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index = replace(shared.value, curve=curve)
+        index = Index(**shared.value | {"curve": curve})
         for batch in batches:
             scores, evidence = [], []
             for row_terms, counts in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()):
