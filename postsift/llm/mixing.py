@@ -9,7 +9,9 @@ single documents are ranked in a 65536th part of a source at most.
 The drawn blocks of all sources are dealt to output shards down a binary tree:
 each node sends a random half of its blocks to either side, which makes the
 sources' quotas of a node a multivariate hypergeometric draw from those of its
-parent. The tree needs the blocks' names only, at most 3 * 256 for a source.
+parent. One random order of all blocks serves every level: a node is a run of
+it, cut in the middle. The tree needs the blocks' names only, at most 3 * 256
+for a source.
 """
 
 from __future__ import annotations
@@ -29,6 +31,25 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
+def ranked(table: DataFrame, *order: Column) -> DataFrame:
+    """``table`` with the ``rank`` of each row in ``order``, from 1, and the ``total`` of rows.
+
+    ``order`` must leave no ties. Rows are ranked within ranges of it, one for
+    each partition, so no task meets all of them; only the sizes of the ranges
+    are summed in one place.
+    """
+    ranges = table.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()).checkpoint()
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    everything = Window.partitionBy(F.lit(0))
+    offsets = (
+        ranges.groupBy("_range")
+        .agg(F.count("*").alias("_rows"))
+        .select("_range", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_before"), F.sum("_rows").over(everything).alias("total"))
+    )
+    inside = F.row_number().over(Window.partitionBy("_range").orderBy(*order))
+    return ranges.join(F.broadcast(offsets), "_range").withColumn("rank", F.col("_before") + inside).drop("_range", "_before")
+
+
 def source_targets(sizes: DataFrame, share: float = 1.5, most: float = 2.0, weights: tuple[int, ...] = WEIGHTS) -> DataFrame:
     """``source, source_size, target`` for the sources of ``sizes`` (``source, size``).
 
@@ -36,25 +57,28 @@ def source_targets(sizes: DataFrame, share: float = 1.5, most: float = 2.0, weig
     Targets add up to ``share`` times all sizes and are in proportion to the
     weights, but none exceeds ``most`` times its source; what that leaves goes
     to the others by weight. ``share`` must not exceed ``most``.
+
+    The words per weight are found by sums over all sources: each one counts the
+    sources that the last level fills as full, and raises the level for the rest.
     """
     if share > most:
         raise ValueError("share must not exceed most")
-    by_name = Window.orderBy(F.asc_nulls_last("source.name"))
-    everything = Window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    weight = F.element_at(F.array(*map(F.lit, weights)), (F.row_number().over(by_name) - 1) % len(weights) + 1)
-    sources = (
-        sizes.groupBy("source")
-        .agg(F.sum("size").alias("source_size"))
-        .withColumn("weight", weight.cast("double"))
-        .withColumn("cap", F.col("source_size") * F.lit(float(most)))
-    )
-    # In this order the capped sources come first. A word per weight if all before a source were capped:
-    filling = Window.orderBy(F.col("cap") / F.col("weight"), F.asc_nulls_last("source.name"))
-    left = F.sum("source_size").over(everything) * F.lit(share) - F.sum("cap").over(filling.rowsBetween(Window.unboundedPreceding, 0)) + F.col("cap")
-    level = left / F.sum("weight").over(filling.rowsBetween(0, Window.unboundedFollowing))
-    return sources.withColumn("level", level).select(
-        "source", "source_size", F.least("cap", F.col("weight") * F.max("level").over(everything)).alias("target")
-    )
+    named = ranked(sizes.groupBy("source").agg(F.sum("size").alias("source_size")), F.asc_nulls_last("source.name"))
+    weight = F.element_at(F.array(*map(F.lit, weights)), ((F.col("rank") - 1) % len(weights) + 1).cast("int"))
+    sources = named.select("source", "source_size", weight.alias("weight")).checkpoint()
+    cap, level = F.col("source_size") * F.lit(float(most)), 0.0
+    while True:
+        full = cap < F.col("weight") * F.lit(level)
+        sums = sources.agg(
+            F.sum("source_size").alias("size"),
+            F.sum(F.when(full, F.col("source_size")).otherwise(0)).alias("full"),
+            F.sum(F.when(~full, F.col("weight"))).alias("open"),
+        ).first()
+        higher = (share * sums.size - most * sums.full) / sums.open if sums.open else level
+        if higher <= level:
+            break
+        level = higher
+    return sources.select("source", "source_size", F.least(cap, F.col("weight") * F.lit(level)).alias("target"))
 
 
 def _find_cut(cells: DataFrame, digit: str) -> DataFrame:
@@ -68,15 +92,22 @@ def _find_cut(cells: DataFrame, digit: str) -> DataFrame:
 
 def _shards(blocks: DataFrame, levels: int, seed: int) -> DataFrame:
     """``source, block, shards``: the shard of each drawn copy of a block, down the splitting tree."""
-    drawn = blocks.select("source", "block", F.explode(F.sequence(F.lit(1), "copies")).alias("copy"), F.lit(0).alias("node"))
-    for level in range(levels):
-        node = Window.partitionBy("node")
-        rank = F.row_number().over(node.orderBy(F.xxhash64(F.lit(seed), F.lit(level), "source", "block", "copy"), "source", "block", "copy"))
-        drawn = drawn.withColumn("right", (2 * rank > F.count("*").over(node)).cast("int")).select(
-            "source", "block", "copy", (2 * F.col("node") + F.col("right")).alias("node")
+    drawn = blocks.select("source", "block", F.explode(F.sequence(F.lit(1), "copies")).alias("copy"))
+    shuffled = drawn.withColumn("key", F.xxhash64(F.lit(seed), "source", "block", "copy"))
+    dealt = ranked(shuffled, F.col("key"), F.col("source"), F.col("block"), F.col("copy")).withColumn("node", F.lit(0))
+    for _ in range(levels):
+        half = F.floor(F.col("total") / 2)
+        right = F.col("rank") > half
+        dealt = dealt.select(
+            "source",
+            "block",
+            "copy",
+            (2 * F.col("node") + right.cast("int")).alias("node"),
+            F.when(right, F.col("rank") - half).otherwise(F.col("rank")).alias("rank"),
+            F.when(right, F.col("total") - half).otherwise(half).alias("total"),
         )
     ordered = F.array_sort(F.collect_list(F.struct("copy", "node")))
-    return drawn.groupBy("source", "block").agg(ordered.alias("shards")).withColumn("shards", F.col("shards.node"))
+    return dealt.groupBy("source", "block").agg(ordered.alias("shards")).withColumn("shards", F.col("shards.node"))
 
 
 def draw(
@@ -152,9 +183,10 @@ def draw(
 def mix(docs: DataFrame, text_col: str = "text", **options) -> DataFrame:
     """The mixed documents themselves, a row for each copy, with the columns of ``docs``.
 
-    Shards are spread over partitions and shuffled there. A document of which
-    only a part is taken keeps its first words. Documents without words are
-    left out. Takes the options of ``draw``.
+    Every row is sent to a partition of its own choice, copies of a text too,
+    and lies there by shard, shuffled. A document of which only a part is taken
+    keeps its first words. Documents without words are left out. Takes the
+    options of ``draw``.
     """
     drawn = draw(docs, text_col=text_col, **options)
     size, taken = F.col("_draw.size"), F.col("_draw.taken")
@@ -163,8 +195,9 @@ def mix(docs: DataFrame, text_col: str = "text", **options) -> DataFrame:
     left = taken - F.col("_copy") * size
     words = F.slice(F.regexp_extract_all(text_col, F.lit(WORD), F.lit(0)), 1, left.cast("int"))
     mixed = copies.withColumn(text_col, F.when(left < size, F.array_join(words, " ")).otherwise(F.col(text_col)))
-    spread = mixed.repartition("_shard", F.xxhash64("_draw.taken", text_col) % 64)
-    return spread.sortWithinPartitions("_shard", F.xxhash64("_copy", text_col)).select(*(F.col(f"`{c}`") for c in docs.columns))
+    own = F.xxhash64("_copy", options.get("id_col", "doc_id"), text_col)
+    spread = mixed.withColumn("_own", own).repartition("_shard", "_own").sortWithinPartitions("_shard", "_own")
+    return spread.select(*(F.col(f"`{c}`") for c in docs.columns))
 
 
 def mixed_documents(spark: SparkSession, root: str) -> DataFrame:

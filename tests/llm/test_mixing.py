@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import functions as F
 
 from postsift.llm import mixing
 
@@ -59,6 +60,22 @@ def test_shards_get_equal_quotas(spark):
     assert sorted(dealt) == sorted(list(range(8)) * 12)
 
 
+def test_very_many_sources(spark):
+    """Targets of 2,000 sources, a third of all words in one of them, equal those of repeated resharing."""
+    sizes = {f"host{i}": i * 7919 % 1000 for i in range(2_000)} | {"hot": 500_000, None: 40}
+    table = spark.createDataFrame(list(sizes.items()), "name string, size bigint").selectExpr("struct(name) AS source", "size")
+    got = {r.source.name: r.target for r in mixing.source_targets(table).collect()}
+    want = capped(sizes)
+    assert got.keys() == want.keys() and all(got[s] == pytest.approx(want[s]) for s in want)
+
+
+def test_ranks_are_those_of_one_sort(spark):
+    values = [(i * 7919 % 5003,) for i in range(5000)] + [(None,)]
+    rows = mixing.ranked(spark.createDataFrame(values, "v int"), F.asc_nulls_last("v")).orderBy("rank").collect()
+    assert [r.v for r in rows] == sorted(v for v, in values if v is not None) + [None]
+    assert [r["rank"] for r in rows] == list(range(1, 5002)) and {r.total for r in rows} == {5001}
+
+
 def test_empty_table(spark):
     _, docs = make(spark, 3)
     assert mixing.draw(docs.limit(0)).collect() == []
