@@ -1,7 +1,7 @@
 import numpy as np
 
 from postsift.llm import covertree
-from tests.llm.test_components import brute
+from tests.test_components import brute
 
 SCHEMA = "vec_id bigint, embedding array<double>, n_links string, part int"
 
