@@ -50,15 +50,29 @@ def amplified_accounts(posts: DataFrame, damping: float = 0.85, tolerance: float
     step. Weights start at 1 and grow towards their limit, and stop when none
     grows by more than ``tolerance`` of itself. Scaling them to the sum 1 at the
     end accounts for all restarts. Every round of four steps ends in a checkpoint.
+    The steps shuffle all links again and again, so in them a number stands for
+    each account in place of its much longer id.
     """
     reposts = posts.where(F.col("retweet_userid").isNotNull()).dropDuplicates(["tweetid"])
-    links = reposts.groupBy(F.col("userid").alias("source"), F.col("retweet_userid").alias("target")).agg(
-        F.count(F.lit(1)).alias("reposts")
+    links = (
+        reposts.groupBy(F.col("userid").alias("reposter"), F.col("retweet_userid").alias("reposted"))
+        .agg(F.count(F.lit(1)).alias("reposts"))
+        .checkpoint()
+    )
+    accounts = (
+        links.groupBy("reposter")
+        .agg(F.sum("reposts").alias("made"))
+        .withColumn("source", F.monotonically_increasing_id())
+        .checkpoint()
+    )
+    inner = (
+        links.join(accounts, "reposter")
+        .select("source", F.col("reposted").alias("reposter"), (F.col("reposts") / F.col("made")).alias("share"))
+        .join(accounts.select("reposter", F.col("source").alias("target")), "reposter")
+        .select("source", "target", "share")
+        .checkpoint()
     )
-    made = links.groupBy("source").agg(F.sum("reposts").alias("made"))
-    links = links.join(made, "source").withColumn("share", F.col("reposts") / F.col("made")).drop("made").checkpoint()
-    weights = links.select("source").distinct().withColumn("weight", F.lit(1.0)).checkpoint()
-    inner = links.join(weights.select(F.col("source").alias("target")), "target", "left_semi").checkpoint()
+    weights = accounts.select("source", F.lit(1.0).alias("weight"))
 
     for _ in range(rounds):
         for _ in range(4):
@@ -79,17 +93,18 @@ def amplified_accounts(posts: DataFrame, damping: float = 0.85, tolerance: float
     else:
         raise RuntimeError(f"influence did not settle within {rounds} rounds")
 
+    weighted = accounts.join(weights.select("source", "weight"), "source").select("reposter", "made", "weight").checkpoint()
     received = (
-        links.join(weights.select("source", "weight"), "source")
-        .groupBy(F.col("target").alias("userid"))
+        links.join(weighted, "reposter")
+        .groupBy(F.col("reposted").alias("userid"))
         .agg(
             F.sum("reposts").alias("reposts"),
             F.count(F.lit(1)).alias("reposters"),
-            F.sum(F.col("share") * F.col("weight")).alias("passed"),
+            F.sum(F.col("reposts") / F.col("made") * F.col("weight")).alias("passed"),
         )
     )
     scored = (
-        weights.select(F.col("source").alias("userid"))
+        weighted.select(F.col("reposter").alias("userid"))
         .join(received, "userid", "full")
         .select(
             "userid",

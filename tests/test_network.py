@@ -1,6 +1,8 @@
 """Account matching, repost influence, daily hashtags and announced deletions."""
 
 from collections import Counter, defaultdict
+from pathlib import Path
+from random import Random
 
 import numpy as np
 
@@ -43,6 +45,19 @@ def test_influence_equals_linear_solution(spark):
     assert network.amplified_accounts(posts.where("retweet_userid IS NULL")).count() == 0
 
 
+def test_rounds_of_influence_do_not_carry_ids(spark):
+    # Ids made up for the test, so long that every place that keeps them shows in the size of the checkpoints.
+    accounts = [Random(i).randbytes(4000).hex() for i in range(40)]
+    rows = [(str(i), u, accounts[i - 1]) for i, u in enumerate(accounts)]
+    posts = spark.createDataFrame(rows, "tweetid string, userid string, retweet_userid string")
+    kept = Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
+    size = lambda: sum(f.stat().st_size for f in kept.rglob("part-*"))
+    before = size()
+    got = network.amplified_accounts(posts).collect()
+    assert all(abs(r.influence * len(accounts) - 1) < 1e-3 for r in got) and len(got) == len(accounts)
+    assert size() - before < 8 * sum(map(len, accounts))
+
+
 def test_top_hashtags_equal_a_plain_count(spark, odd_dir):
     archive = spark.read.parquet(f"{odd_dir}/archive_posts.parquet")
     authors, posts = defaultdict(set), defaultdict(set)
