@@ -9,6 +9,7 @@ at a place wins, so longer rules come before the short ones they contain.
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -18,12 +19,14 @@ from pyspark.sql import types as T
 
 from postsift.llm.arrow import string_values
 
+#: Free text before a licence's own words. It has no tab, which marks the cuts in a notice made of many parts.
+BEFORE = r"[^\t]*"
 #: What may stand before a licence's name, and between its name and version.
-GIVEN = r"(or |and )?(((this|the|all|our) .* (is|are) )?(dual )?(released|licensed|distributed|available|published) under |licen[sc]e )?(either )?(the )?(terms of )?(the |a )?"
+GIVEN = rf"(or |and )?(((this|the|all|our) {BEFORE} (is|are) )?(dual )?(released|licensed|distributed|available|published) under |licen[sc]e )?(either )?(the )?(terms of )?(the |a )?"
 #: What may follow a licence's name.
 MORE = r"( see .*| for details| as well)?"
 VERSION = r"[ ,]*(version |v )?v?"
-GNU = r"(.*is free software )?you can redistribute it and or modify it under the terms of the gnu "
+GNU = rf"({BEFORE}is free software )?you can redistribute it and or modify it under the terms of the gnu "
 #: Known sentences as patterns over normalised text (lower case, words and numbers separated by one space).
 SENTENCES = {
     "copyright": r"(portions )?copyright (c )?.*",
@@ -45,7 +48,7 @@ SENTENCES = {
     "artistic": rf"{GIVEN}(perl )?artistic licen[sc]e{VERSION}(?P<version>[12] 0){MORE}",
     "postgresql-name": rf"{GIVEN}postgresql licen[sc]e{MORE}|licen[sc]e postgresql",
     "postgresql-grant": r"permission to use copy modify and distribute this software and its documentation for any purpose without fee and without a written agreement is hereby granted.*",
-    "gfdl": rf"(.* under the terms of the |{GIVEN})gnu free documentation licen[sc]e{VERSION}(?P<version>1 [123])( .*)?",
+    "gfdl": rf"({BEFORE} under the terms of the |{GIVEN})gnu free documentation licen[sc]e{VERSION}(?P<version>1 [123])( .*)?",
     "unlicense": rf"this is free and unencumbered software released into the public domain|{GIVEN}unlicense",
     "mit-grant": r"permission is hereby granted free of charge to any person obtaining a copy of this software.*",
     "mit-notice": r"the above copyright notice and this permission notice .*shall be included in all copies.*",
@@ -61,9 +64,9 @@ SENTENCES = {
     "gpl-name": rf"{GIVEN}(gnu general public licen[sc]e|(gnu )?gpl){VERSION} ?(?P<version>[123])( 0)?( or (any )?later( version)?| only)?( \d+ \w+ \d{{4}})?",
     "lgpl-name": rf"{GIVEN}(gnu (lesser|library) general public licen[sc]e|(gnu )?lgpl){VERSION} ?(?P<version>2 1|[23])( 0)?( or (any )?later( version)?| only)?( \d+ \w+ \d{{4}})?",
     "agpl-name": rf"{GIVEN}(gnu affero general public licen[sc]e|(gnu )?agpl){VERSION} ?(?P<version>3)( 0)?( or (any )?later( version)?| only)?( \d+ \w+ \d{{4}})?",
-    "gpl-warranty": r".*without any warranty without even the implied warranty of merchantability.*",
-    "cc": r"(this .* is )?(released|licensed) under (a |the )?(cc|creative commons) (?P<version>(?:by|attribution)(?: (?:nc|sa|nd|noncommercial|sharealike|noderivatives|noderivs))*( [1-4] [05])?)( international| unported| public| license)*",
-    "cc0": r".*(cc0 1 0|dedicated to the public domain).*",
+    "gpl-warranty": rf"{BEFORE}without any warranty without even the implied warranty of merchantability.*",
+    "cc": rf"(this {BEFORE} is )?(released|licensed) under (a |the )?(cc|creative commons) (?P<version>(?:by|attribution)(?: (?:nc|sa|nd|noncommercial|sharealike|noderivatives|noderivs))*( [1-4] [05])?)( international| unported| public| license)*",
+    "cc0": rf"{BEFORE}(cc0 1 0|dedicated to the public domain).*",
 }
 #: Ordered rules: sequences of sentence identifiers and the licence each one names.
 RULES = (
@@ -103,20 +106,21 @@ PARTS = {"attribution": "by", "noncommercial": "nc", "sharealike": "sa", "noderi
 #: A tag that declares licences by their identifiers, and the identifiers in it.
 TAG = re.compile(r"SPDX-License-Identifier:[ \t]*(\(*[\w.+-]+\)*(?:[ \t]+(?:AND|OR|WITH)[ \t]+\(*[\w.+-]+\)*)*)")
 TAGGED = re.compile(r"(?<!WITH )(?<![\w.+-])(?!(?:AND|OR|WITH)\b)[\w.+-]+")
-#: Line ends and punctuation can cut a notice that starts like this; up to so many parts are put together again.
+#: Line ends and punctuation can cut a notice that starts like this. Its parts are put together again: so many whatever
+#: they hold, then all up to the end of the paragraph or the next sentence that names or grants a licence.
 STARTS = re.compile(r"free software|you can redistribute|gnu|apache|mozilla|source code form|contents of this file|eclipse|accompanying materials|permission to use|permission is granted|free and unencumbered|(licensed|released|distributed|available|published) under")
-MOST_PARTS = 8
+NEAR_PARTS = 8
 #: Identifiers that may stand between the sentences of a rule.
 BETWEEN = {"copyright", "all-rights", "number"}
-#: A text without any of these holds no known sentence; sentences longer than this aren't one either.
+#: A text without any of these holds no known sentence.
 HINT = re.compile(r"licen[sc]e|copyright|redistribut|permission|warranty|domain|creative|gpl|\bcc\b|cc0", re.I)
-LONGEST = 2000
 #: Marks of comments at the start of a line.
 COMMENT = re.compile(r"^[ \t]*(?:/\*+|\*+/|\*+(?=\s)|//+|#+|;+|--+)", re.M)
 #: Sentences end at a line with nothing on it, at a full stop before white space, at the end of a line before one
 #: that starts a new sentence, or before a second licence. The colon of "License: MIT" ends none.
 END = re.compile(r"(?:[.!?;]|(?<!icense)(?<!icence):)(?=\s)|\n(?=\s*(?:\n|[A-ZÀ-Ý0-9(]))|\s(?=(?:or|and) (?:under )?(?:the )?\w+ [Ll]icen[sc]e)")
 PLAIN = re.compile(r"[^\w]+")
+PARAGRAPH = re.compile(r"\n[ \t\r]*\n")
 
 
 def _uncommented(text: str) -> str:
@@ -135,27 +139,76 @@ def sentences(text: str) -> Iterator[tuple[int, int]]:
         start = end
 
 
-def identify(text: str, known: dict[str, re.Pattern]) -> list[tuple[str | None, int, int, str]]:
-    """Identifier (or none), place and version of the sentences of a text."""
+def across_cuts(known: dict[str, re.Pattern]) -> dict[str, tuple[re.Pattern, re.Pattern | None]]:
+    """The patterns for notices whose parts are joined by tabs. They match from the start of a part to the end of one.
+
+    With each comes the pattern of what stands before its first free text, if it has any.
+    """
+    spaced = {name: pattern.pattern.replace(" ", r"\s") for name, pattern in known.items()}
+    whole = {name: re.compile(rf"(?:{re.sub(r'[.][*](?![?])', '.*?', p)})(?=\t|$)") for name, p in spaced.items()}
+    first = {name: p.partition(".*")[0] if ".*" in p else "" for name, p in spaced.items()}
+    return {name: (whole[name], re.compile(p + ")" * (p.count("(") - p.count(")"))) if p else None) for name, p in first.items()}
+
+
+class _Stretch:
+    """Parts ``first`` to ``stop`` of a text, any number of which may be one notice."""
+
+    def __init__(self, plains: list[str], first: int, stop: int, cut: dict[str, tuple[re.Pattern, re.Pattern | None]]):
+        self.stop, self.cut, self.parts, self.starts, at = stop, dict(cut), [], {}, 0
+        for i in range(first, stop):
+            if plains[i]:
+                self.parts.append(i)
+                self.starts[i] = at
+                at += len(plains[i]) + 1
+        self.joined = "\t".join(plains[i] for i in self.parts)
+
+    def notice(self, part: int) -> tuple[str, int] | None:
+        """Name and last part of the known sentence that starts with ``part`` and ends first."""
+        start, end, best = self.starts[part], len(self.joined), None
+        for name, (whole, opening) in [*self.cut.items()]:
+            while end > start and (match := whole.match(self.joined, start, end)):
+                best, last = name, match.end()
+                end = self.joined.rfind("\t", start, last)
+            if not best and opening and opening.match(self.joined, start):
+                del self.cut[name]  # what should follow its free text comes nowhere below
+        return (best, self.parts[bisect_right(self.parts, last, key=self.starts.get) - 1]) if best else None
+
+
+def identify(text: str, known: dict[str, re.Pattern], cut: dict[str, tuple[re.Pattern, re.Pattern | None]]) -> list[tuple[str | None, int, int, str]]:
+    """Identifier (or none), place and version of the sentences of a text.
+
+    ``known`` has the patterns of sentences and ``cut`` the same ones :func:`across_cuts`.
+    """
     def known_as(start: int, end: int) -> tuple[str | None, str, str]:
-        plain = PLAIN.sub(" ", text[start:end].lower()).strip() if end - start <= LONGEST else ""
+        plain = PLAIN.sub(" ", text[start:end].lower()).strip()
         for name, pattern in known.items():
             if plain and (match := pattern.fullmatch(plain)):
                 return name, match.groupdict().get("version") or "", plain
         return None, "", plain
 
     text = _uncommented(text)
-    found, parts, at = [], list(sentences(text)), 0
+    parts = list(sentences(text))
+    alone = [known_as(start, end) for start, end in parts]
+    found, at, stretch = [], 0, None
     while at < len(parts):
         start, end = parts[at]
-        name, version, plain = known_as(start, end)
+        name, version, plain = alone[at]
         at += 1
         if not name and STARTS.search(plain):
-            for more in range(at, min(at + MOST_PARTS, len(parts))):
+            for more in range(at, min(at + NEAR_PARTS, len(parts))):
                 joined, version, _ = known_as(start, parts[more][1])
                 if joined:
                     name, end, at = joined, parts[more][1], more + 1
                     break
+            else:
+                if not stretch or stretch.stop < at:
+                    stop = at
+                    while stop < len(parts) and alone[stop][0] in {None, *BETWEEN} and not PARAGRAPH.search(text, parts[stop - 1][1], parts[stop][0]):
+                        stop += 1
+                    stretch = _Stretch([x[2] for x in alone], at - 1, stop, cut)
+                if stretch.stop > at + NEAR_PARTS and (notice := stretch.notice(at - 1)):
+                    name, end, at = notice[0], parts[notice[1]][1], notice[1] + 1
+                    version = known[name].fullmatch(PLAIN.sub(" ", text[start:end].lower()).strip()).groupdict().get("version") or ""
         found.append((name, start, end, version))
     return found
 
@@ -207,9 +260,10 @@ def find_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = {name: re.compile(pattern) for name, pattern in SENTENCES.items()}
+        cut = across_cuts(known)
         for batch in batches:
             found = [
-                sorted(recognise(identify(t, known)) + declared(t), key=lambda x: x["start"]) if t and HINT.search(t) else []
+                sorted(recognise(identify(t, known, cut)) + declared(t), key=lambda x: x["start"]) if t and HINT.search(t) else []
                 for t in string_values(batch.column(1))
             ]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, arrow)], names=["id", "licenses"])

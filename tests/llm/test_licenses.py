@@ -107,3 +107,18 @@ freely, subject to the following restrictions:"""
         "You need a license: ask the office. Fish and the driving license are not sold here.": [],
     }
     assert licences_of(spark, list(notices)) == notices
+
+
+def test_notices_of_any_length_and_number_of_parts(spark):
+    gnu = "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License."
+    holders = ", ".join(f"Contributor {i}" for i in range(400))
+    notices = {
+        "Our tool is free software.\n" + "\n".join(w.capitalize() for w in gnu.split()[5:]): ["GPL-3.0"],
+        "This work is licensed under the\nGNU\nGeneral\nPublic\nLicense\n,\n(\nVersion\n3\n)\nOr\nAny\nLater\nVersion": ["GPL-3.0"],
+        "Licensed under\n" + "\n".join("The Terms Of The Mozilla Public License Version 2.0".split()): ["MPL-2.0"],
+        f"The software by {holders} is released under the MIT License.": ["MIT"],
+        # Too far apart to be one notice: another paragraph, or a licence of its own between.
+        "GNU is free software.\n" + "Words.\n" * 12 + "\nReleased under the MIT License.": ["MIT"],
+        "The GNU tools are old.\n" + "Words.\n" * 12 + "Released under the MIT License.\n" + "Words.\n" * 12 + "Licensed under the Apache License 2.0.": ["MIT", "Apache-2.0"],
+    }
+    assert licences_of(spark, list(notices)) == notices
